@@ -37,3 +37,14 @@ SQL_TITLES = (
     "SELECT movie_id, min(title) AS title FROM movie_titles "
     "WHERE title IS NOT NULL AND title <> '' GROUP BY movie_id"
 )
+
+# Parsed basket lines: line_id, basket_id, items (DuckDB).
+SQL_BASKETS = r"""
+SELECT line_id, f[1] AS basket_id, f[2:] AS items
+FROM (SELECT line_id, string_split(regexp_replace(body, ',+$', ''), ',') AS f
+      FROM (SELECT line_id, regexp_replace(line, '\r$', '') AS body FROM basket_lines)
+      WHERE body <> '')
+"""
+
+# Distinct (user_id, movie_id) pairs of the ratings (DuckDB).
+SQL_USER_MOVIES = "SELECT DISTINCT user_id, movie_id FROM ratings WHERE movie_id IS NOT NULL"
