@@ -57,9 +57,10 @@ def _count(candidates: DataFrame, size: int, min_support: int) -> DataFrame:
 class LevelStore:
     """Committed levels of one mining run below ``state_dir``.
 
-    Level n lives in ``level_<n>/<attempt>/{itemsets,frontier}``; the folder
-    ``commit_<n>`` names the attempt that finished. Nothing is deleted: a new
-    attempt always writes to a new folder.
+    Level n lives in ``level_<n>/<attempt>/itemsets`` (plus ``frontier`` when
+    a further level will extend it); the folder ``commit_<n>`` names the
+    attempt that finished. Nothing is deleted: a new attempt always writes to
+    a new folder.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
@@ -84,19 +85,21 @@ class LevelStore:
     def itemsets(self, n: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.committed(n)}/itemsets")
 
-    def frontier(self, n: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.committed(n)}/frontier")
+    def frontier(self, n: int) -> DataFrame | None:
+        path = f"{self.committed(n)}/frontier"
+        return self.spark.read.parquet(path) if fs.completed(self.spark, path) else None
 
-    def save(self, n: int, itemsets: DataFrame, frontier_of) -> None:
+    def save(self, n: int, itemsets: DataFrame, frontier_of=None) -> None:
         """Write level ``n`` and commit it.
 
-        ``frontier_of(itemsets_read_back)`` builds the rows to carry forward,
-        so they are computed against the written, lineage-free itemsets.
+        ``frontier_of(itemsets_read_back)``, if given, builds the rows that
+        the next level extends, computed against the written itemsets.
         """
         attempt = f"{self.root}/level_{n}/{uuid.uuid4().hex}"
         itemsets.write.mode("errorifexists").parquet(f"{attempt}/itemsets")
-        saved = self.spark.read.parquet(f"{attempt}/itemsets")
-        frontier_of(saved).write.mode("errorifexists").parquet(f"{attempt}/frontier")
+        if frontier_of is not None:
+            saved = self.spark.read.parquet(f"{attempt}/itemsets")
+            frontier_of(saved).write.mode("errorifexists").parquet(f"{attempt}/frontier")
         self.spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.mode(
             "errorifexists"
         ).text(self._commit(n))
@@ -117,40 +120,46 @@ def mine_levels(
 ) -> DataFrame:
     """All itemsets of size 1..``max_size`` (unbounded if None) with support >= s.
 
-    Mining stops at the first empty level. Levels already committed under
-    ``state_dir`` are reused, so calling this again after a stop continues
-    where the last run ended. Returns size, itemset (sorted), support.
+    Level 1 counts items; level 2 counts pairs straight from the baskets cut
+    to frequent items; from level 3 on, the rows saved with the previous
+    level are extended. Rows to extend are only saved when another level
+    will read them. Mining stops at the first empty level. Levels already
+    committed under ``state_dir`` are reused, so calling this again with the
+    same arguments after a stop continues where the last run ended.
+    Returns size, itemset (sorted), support.
     """
     spark = baskets.sparkSession
     s = min_support_of(min_support)
     k = None if max_size is None else max(1, int(max_size))
     store = LevelStore(spark, state_dir)
-    done = store.last_committed()
 
-    if done == 0:
+    def more_after(n: int) -> bool:
+        return k is None or n < k
+
+    n = store.last_committed()
+    if n == 0:
         singles = frequent_items(baskets, s).select(
             F.lit(1).cast("int").alias("size"), F.array("item").alias("itemset"), "support"
         )
-
-        def first_rows(saved: DataFrame) -> DataFrame:
-            items = saved.select(F.element_at("itemset", 1).alias("item"))
-            return _first_frontier(prune_baskets(baskets, items)).filter(F.size("rest") > 0)
-
-        store.save(1, singles, first_rows)
-        done = 1
-
-    n = done
-    while (k is None or n < k) and store.itemsets(n).limit(1).count() > 0:
-        candidates = _extend(store.frontier(n))
-        counted = _count(candidates, n + 1, s)
-        store.save(n + 1, counted, lambda saved, c=candidates: _keep_frequent(c, saved))
+        store.save(1, singles)
+        n = 1
+    while more_after(n) and store.itemsets(n).limit(1).count() > 0:
+        if n == 1:
+            items = store.itemsets(1).select(F.element_at("itemset", 1).alias("item"))
+            candidates = _extend(_first_frontier(prune_baskets(baskets, items)))
+        else:
+            frontier = store.frontier(n)
+            if frontier is None:
+                raise ValueError(f"level {n} was saved as a final level; mine again with a new state folder")
+            candidates = _extend(frontier)
+        keep = (lambda saved, c=candidates: _keep_frequent(c, saved)) if more_after(n + 1) else None
+        store.save(n + 1, _count(candidates, n + 1, s), keep)
         n += 1
 
-    levels = [store.itemsets(i) for i in range(1, n + 1)]
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.filter(F.col("size") <= (k if k is not None else n))
+    out = store.itemsets(1)
+    for i in range(2, n + 1):
+        out = out.unionByName(store.itemsets(i))
+    return out
 
 
 def frequent_pairs(baskets: DataFrame, min_support: int = 2) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from reelmine.functions.text import utf16_key
-from reelmine.functions.time import epoch_to_ts, period_of_ts
+from reelmine.functions.time import MAX_EPOCH, MIN_EPOCH, epoch_to_ts, period_of_ts
 from reelmine.operators.joins import lookup_join
 
 
@@ -33,9 +33,20 @@ def with_period(ratings: DataFrame, years: int = 3, tz: str = "UTC") -> DataFram
     return ratings.withColumn("period", period_of_ts(rating_time(ratings), years, tz))
 
 
+def known_time(ratings: DataFrame) -> Column:
+    """Rows whose rating time is known and representable.
+
+    Stated on ``rated_epoch`` itself when present, so the scan can skip
+    row groups with it (``IsNotNull`` and range filters are pushed down).
+    """
+    if "rated_epoch" in ratings.columns:
+        return F.col("rated_epoch").between(MIN_EPOCH, MAX_EPOCH)
+    return F.col("ts").isNotNull()
+
+
 def _stats(ratings: DataFrame, rated_only: bool, years: int, tz: str) -> DataFrame:
-    r = ratings.select("movie_id", "rating", rating_time(ratings).alias("_ts"))
-    cond = F.col("movie_id").isNotNull() & F.col("_ts").isNotNull()
+    r = ratings.filter(known_time(ratings)).select("movie_id", "rating", rating_time(ratings).alias("_ts"))
+    cond = F.col("movie_id").isNotNull()
     if rated_only:
         cond = cond & F.col("rating").isNotNull()
     return (
