@@ -112,14 +112,27 @@ def _keep_frequent(rows: DataFrame, itemsets: DataFrame) -> DataFrame:
     return rows.filter(F.size("rest") > 0).join(keys, "itemset", "left_semi")
 
 
+def _frontier_builder(candidates: DataFrame):
+    """A function of the saved level giving the candidate rows to carry on."""
+
+    def build(saved: DataFrame) -> DataFrame:
+        return _keep_frequent(candidates, saved)
+
+    return build
+
+
 def mine_levels(
     baskets: DataFrame,
     min_support: int,
     max_size: int | None,
     state_dir: str,
+    count: str = "baskets",
 ) -> DataFrame:
     """All itemsets of size 1..``max_size`` (unbounded if None) with support >= s.
 
+    ``count="occurrences"`` counts level-1 support by item positions, as the
+    original first level did; larger itemsets always count baskets.
+
     Level 1 counts items; level 2 counts pairs straight from the baskets cut
     to frequent items; from level 3 on, the rows saved with the previous
     level are extended. Rows to extend are only saved when another level
@@ -132,13 +145,15 @@ def mine_levels(
     s = min_support_of(min_support)
     k = None if max_size is None else max(1, int(max_size))
     store = LevelStore(spark, state_dir)
+    if count not in ("baskets", "occurrences"):
+        raise ValueError("count must be 'baskets' or 'occurrences'")
 
     def more_after(n: int) -> bool:
         return k is None or n < k
 
     n = store.last_committed()
     if n == 0:
-        singles = frequent_items(baskets, s).select(
+        singles = frequent_items(baskets, s, count).select(
             F.lit(1).cast("int").alias("size"), F.array("item").alias("itemset"), "support"
         )
         store.save(1, singles)
@@ -146,14 +161,18 @@ def mine_levels(
     while more_after(n) and store.itemsets(n).limit(1).count() > 0:
         if n == 1:
             items = store.itemsets(1).select(F.element_at("itemset", 1).alias("item"))
-            candidates = _extend(_first_frontier(prune_baskets(baskets, items)))
+            pruned = prune_baskets(baskets, items)
+            counted = pair_counts(pruned, s).select(
+                F.lit(2).cast("int").alias("size"), F.array("item_a", "item_b").alias("itemset"), "support"
+            )
+            candidates = _extend(_first_frontier(pruned))
         else:
             frontier = store.frontier(n)
             if frontier is None:
                 raise ValueError(f"level {n} was saved as a final level; mine again with a new state folder")
             candidates = _extend(frontier)
-        keep = (lambda saved, c=candidates: _keep_frequent(c, saved)) if more_after(n + 1) else None
-        store.save(n + 1, _count(candidates, n + 1, s), keep)
+            counted = _count(candidates, n + 1, s)
+        store.save(n + 1, counted, _frontier_builder(candidates) if more_after(n + 1) else None)
         n += 1
 
     out = store.itemsets(1)
@@ -162,6 +181,24 @@ def mine_levels(
     return out
 
 
+def pair_counts(pruned: DataFrame, min_support: int) -> DataFrame:
+    """(item_a, item_b, support) with item_a < item_b, from sorted pruned baskets.
+
+    Each position emits one row holding only the basket's tail after it, and
+    the tail is exploded into pairs; pairs are counted as two plain columns
+    with map-side partial aggregation.
+    """
+    first = pruned.select(F.posexplode("items").alias("i", "item_a"), "items").select(
+        "item_a", F.slice("items", F.col("i") + 2, F.greatest(F.size("items"), F.lit(1))).alias("tail")
+    )
+    return (
+        first.select("item_a", F.explode("tail").alias("item_b"))
+        .groupBy("item_a", "item_b")
+        .agg(F.count(F.lit(1)).alias("support"))
+        .filter(F.col("support") >= min_support)
+    )
+
+
 def frequent_pairs(baskets: DataFrame, min_support: int = 2) -> DataFrame:
     """Unordered pairs (item_a < item_b) held together by >= s baskets.
 
@@ -169,18 +206,7 @@ def frequent_pairs(baskets: DataFrame, min_support: int = 2) -> DataFrame:
     frequent if both its items are.
     """
     s = min_support_of(min_support)
-    pruned = prune_baskets(baskets, frequent_items(baskets, s))
-    return (
-        _extend(_first_frontier(pruned))
-        .groupBy("itemset")
-        .agg(F.count(F.lit(1)).alias("support"))
-        .filter(F.col("support") >= s)
-        .select(
-            F.element_at("itemset", 1).alias("item_a"),
-            F.element_at("itemset", 2).alias("item_b"),
-            "support",
-        )
-    )
+    return pair_counts(prune_baskets(baskets, frequent_items(baskets, s)), s)
 
 
 def leave_one_out(itemset: str = "itemset"):
@@ -222,37 +248,64 @@ def prune_candidates(candidates: DataFrame, given: DataFrame) -> DataFrame:
     )
 
 
-def itemset_support(sets: DataFrame, ratings: DataFrame) -> DataFrame:
-    """For each set (bundle_id, movie_ids), the users who rated all its movies.
+def containing_baskets(memberships: DataFrame, itemsets: DataFrame, key: str = "set_id") -> DataFrame:
+    """For each itemset (``key``, ``itemset``), the number of baskets holding all its items.
 
-    Returns bundle_id, n_items (distinct non-null movies) and support (0 when
-    no user qualifies) for every set with a non-empty list. Candidate users
-    come from the set's least-rated movie only, then each candidate is
-    checked against the other movies with an equi-join on (user, movie), so a
-    popular movie in a set never multiplies the work by its audience.
+    ``memberships`` holds distinct (basket key columns..., ``item``) rows, as
+    :func:`basket_memberships` gives; ``itemsets`` has ``key`` and an
+    ``itemset`` array. Returns key, n_items (distinct non-null items) and
+    support (0 when no basket qualifies) for every non-empty itemset.
+
+    Candidate baskets come from the itemset's least common item only, then
+    each candidate is checked against the other items with an equi-join on
+    (basket, item), so a popular item in a set never multiplies the work by
+    its audience. The sets are broadcast when their checked size allows.
     """
-    bundles = sets.filter(F.col("movie_ids").isNotNull() & (F.size("movie_ids") > 0)).select(
-        "bundle_id", F.array_distinct(F.filter("movie_ids", lambda x: x.isNotNull())).alias("s")
-    ).select("bundle_id", "s", F.size("s").cast("int").alias("n_items"))
-    user_movies = ratings.filter(F.col("movie_id").isNotNull()).select("user_id", "movie_id").distinct()
-    audience = user_movies.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_users"))
-    members = bundles.select("bundle_id", "n_items", F.explode("s").alias("movie_id"))
+    bkey = [c for c in memberships.columns if c != "item"]
+    pairs = memberships
+    sets = itemsets.filter(F.col("itemset").isNotNull() & (F.size("itemset") > 0)).select(
+        key, F.array_distinct(F.filter("itemset", lambda x: x.isNotNull())).alias("s")
+    ).select(key, "s", F.size("s").cast("int").alias("n_items"))
+    audience = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("n_baskets"))
+    members = sets.select(key, "n_items", F.explode("s").alias("item"))
+    small = fits_broadcast(members)
     rarest = (
-        members.join(audience, "movie_id", "left")
-        .groupBy("bundle_id", "n_items")
-        .agg(F.min_by("movie_id", F.coalesce("n_users", F.lit(0))).alias("movie_id"))
-    )
-    candidates = rarest.join(user_movies, "movie_id").select("bundle_id", "n_items", "user_id")
-    checks = candidates.join(members.select("bundle_id", "movie_id"), "bundle_id").join(
-        user_movies, ["user_id", "movie_id"], "left_semi"
+        members.join(audience, "item", "left")
+        .groupBy(key, "n_items")
+        .agg(F.min_by("item", F.coalesce("n_baskets", F.lit(0))).alias("item"))
     )
+    rarest = F.broadcast(rarest) if small else rarest
+    candidates = pairs.join(rarest, "item").select(key, "n_items", *bkey)
+    member_items = members.select(key, "item")
+    member_items = F.broadcast(member_items) if small else member_items
+    checks = candidates.join(member_items, key).join(pairs, [*bkey, "item"], "left_semi")
     support = (
-        checks.groupBy("bundle_id", "n_items", "user_id")
+        checks.groupBy(key, "n_items", *bkey)
         .agg(F.count(F.lit(1)).alias("k"))
         .filter(F.col("k") == F.col("n_items"))
-        .groupBy("bundle_id")
+        .groupBy(key)
         .agg(F.count(F.lit(1)).alias("support"))
     )
-    return bundles.join(support, "bundle_id", "left").select(
-        "bundle_id", "n_items", F.coalesce("support", F.lit(0)).cast("bigint").alias("support")
+    return sets.join(support, key, "left").select(
+        key, "n_items", F.coalesce("support", F.lit(0)).cast("bigint").alias("support")
+    )
+
+
+def basket_memberships(baskets: DataFrame) -> DataFrame:
+    """Distinct (basket key..., item) rows of array baskets."""
+    keys = [c for c in baskets.columns if c != "items"]
+    return baskets.select(*keys, F.explode(F.array_distinct("items")).alias("item")).filter(F.col("item").isNotNull())
+
+
+def itemset_support(sets: DataFrame, ratings: DataFrame) -> DataFrame:
+    """For each set (bundle_id, movie_ids), the users who rated all its movies.
+
+    A user's basket is the distinct movies they rated; see
+    :func:`containing_baskets`.
+    """
+    memberships = (
+        ratings.filter(F.col("movie_id").isNotNull()).select("user_id", F.col("movie_id").alias("item")).distinct()
+    )
+    return containing_baskets(
+        memberships, sets.select("bundle_id", F.col("movie_ids").alias("itemset")), key="bundle_id"
     )

@@ -25,12 +25,13 @@ def fits_broadcast(
 ) -> bool:
     """Whether ``df`` is provably within the broadcast bounds.
 
-    Runs one bounded Spark job: at most ``max_rows + 1`` rows are looked at.
+    Runs one Spark job: a partial aggregate of row count and row bytes, so
+    the probe shuffles one row per partition whatever the table's size.
     """
     spark = df.sparkSession
     max_rows = int(spark.conf.get("spark.reelmine.broadcastMaxRows", str(max_rows)))
     max_bytes = int(spark.conf.get("spark.reelmine.broadcastMaxBytes", str(max_bytes)))
-    probe = df.limit(max_rows + 1).agg(
+    probe = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.length(F.to_json(F.struct(*df.columns)))), F.lit(0)).alias("b"),
     )

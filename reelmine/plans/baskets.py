@@ -18,7 +18,7 @@ from reelmine.operators import rules as ru
 from reelmine.plans.common import SQL_BASKETS, SQL_USER_MOVIES, exported_lines, saved_table
 from reelmine.session import new_run_dir
 from reelmine.sources import tables as tb
-from reelmine.sources.sinks import itemset_line, write_level, write_lines
+from reelmine.sources.sinks import itemset_line, write_levels, write_lines
 from reelmine.sources.text import parse_basket_lines
 
 
@@ -167,9 +167,7 @@ def _mine(baskets: DataFrame, job: str, min_support: int, max_size: int | None,
     spark = baskets.sparkSession
     run = new_run_dir(spark, job)
     mined = its.mine_levels(baskets, min_support, max_size, state_dir or f"{run}/state")
-    sizes = [r[0] for r in mined.select("size").distinct().orderBy("size").collect()]
-    for n in sizes:
-        write_level(mined, f"{run}/levels/size_", n)
+    write_levels(mined, f"{run}/levels/size_")
     return mined
 
 
@@ -222,9 +220,7 @@ def write_itemset_levels(
     """
     run = new_run_dir(spark, "write_itemset_levels")
     mined = its.mine_levels(_mining_baskets(spark, data_dir), min_support, max_size, f"{run}/state")
-    sizes = [r[0] for r in mined.select("size").distinct().orderBy("size").collect()]
-    for n in sizes:
-        write_level(mined, f"{run}/itemsets_", n)
+    sizes = [int(p.rsplit("_", 1)[1]) for p in write_levels(mined, f"{run}/itemsets_")]
     if not sizes:
         return mined.select("size", itemset_line().alias("line"))
     return spark.read.text([f"{run}/itemsets_{n}" for n in sizes]).select(
@@ -243,9 +239,7 @@ def frequent_itemsets_from_ratings(
     run = new_run_dir(spark, "frequent_itemsets_from_ratings")
     baskets = saved_table(spark, rating_baskets(spark, data_dir), "", f"{run}/baskets")
     mined = its.mine_levels(baskets, min_support, max_size, f"{run}/state")
-    sizes = [r[0] for r in mined.select("size").distinct().orderBy("size").collect()]
-    for n in sizes:
-        write_level(mined, f"{run}/levels/size_", n)
+    write_levels(mined, f"{run}/levels/size_")
     return mined
 
 

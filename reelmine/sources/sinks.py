@@ -45,3 +45,12 @@ def write_level(itemsets: DataFrame, prefix: str, size: int) -> str:
     path = f"{prefix}{size}"
     write_lines(itemsets.filter(F.col("size") == size), path, itemset_line())
     return path
+
+
+def write_levels(itemsets: DataFrame, prefix: str) -> list[str]:
+    """Write itemsets of each size n to its own new folder ``<prefix><n>``.
+
+    Sizes with no itemsets get no folder. Returns the folders written.
+    """
+    sizes = [r[0] for r in itemsets.select("size").distinct().orderBy("size").collect()]
+    return [write_level(itemsets, prefix, n) for n in sizes]

@@ -133,3 +133,10 @@ def test_random_baskets_match_brute_force(spark, tmp_out):
         for sub in itertools.combinations(itemset, size - 1):
             if sub:
                 assert counts[sub] >= sup
+
+
+def test_containing_baskets_generic(spark):
+    b = _baskets(spark)
+    sets = spark.createDataFrame([(1, ["1", "2"]), (2, ["4", "1", "1"]), (3, ["9"]), (4, ["1"])], "set_id int, itemset array<string>")
+    got = rows(its.containing_baskets(its.basket_memberships(b), sets))
+    assert got == [(1, 2, 2), (2, 2, 2), (3, 1, 0), (4, 1, 3)]
