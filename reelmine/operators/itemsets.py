@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,29 +30,25 @@ from reelmine.sources import fs
 ITEMSET_COLUMNS = ("size", "itemset", "support")
 
 
-def _first_frontier(pruned: DataFrame) -> DataFrame:
-    """(itemset, rest) rows of level 1 from sorted, pruned baskets."""
-    return pruned.select(F.posexplode("items").alias("i", "item"), "items").select(
-        F.array("item").alias("itemset"),
-        F.slice("items", F.col("i") + 2, F.greatest(F.size("items"), F.lit(1))).alias("rest"),
+def _tails(pruned: DataFrame) -> DataFrame:
+    """(item_a, tail) rows: each basket item with the sorted items after it."""
+    return pruned.select(F.posexplode("items").alias("i", "item_a"), "items").select(
+        "item_a", F.slice("items", F.col("i") + 2, F.greatest(F.size("items"), F.lit(1))).alias("tail")
     )
 
 
 def _extend(frontier: DataFrame) -> DataFrame:
-    """Append each rest item to the itemset; the new rest is what follows it."""
-    return frontier.select("itemset", "rest", F.posexplode("rest").alias("j", "item")).select(
-        F.concat("itemset", F.array("item")).alias("itemset"),
+    """(set_id, item, rest): each frontier row extended by one item of its rest;
+    the new rest is what follows that item."""
+    return frontier.select("set_id", "rest", F.posexplode("rest").alias("j", "item")).select(
+        "set_id",
+        "item",
         F.slice("rest", F.col("j") + 2, F.greatest(F.size("rest"), F.lit(1))).alias("rest"),
     )
 
 
-def _count(candidates: DataFrame, size: int, min_support: int) -> DataFrame:
-    return (
-        candidates.groupBy("itemset")
-        .agg(F.count(F.lit(1)).alias("support"))
-        .filter(F.col("support") >= min_support)
-        .select(F.lit(size).cast("int").alias("size"), "itemset", "support")
-    )
+def _lookup(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
 
 
 class LevelStore:
@@ -61,6 +58,10 @@ class LevelStore:
     a further level will extend it); the folder ``commit_<n>`` names the
     attempt that finished. Nothing is deleted: a new attempt always writes to
     a new folder.
+
+    Saved itemsets carry a ``set_id`` unique within their level. Frontier
+    rows are ``(set_id, rest)``: a basket holding that itemset, with the
+    basket's frequent items after the itemset's last one.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
@@ -93,7 +94,8 @@ class LevelStore:
         """Write level ``n`` and commit it.
 
         ``frontier_of(itemsets_read_back)``, if given, builds the rows that
-        the next level extends, computed against the written itemsets.
+        the next level extends, computed against the written itemsets (and
+        so against their final ids).
         """
         attempt = f"{self.root}/level_{n}/{uuid.uuid4().hex}"
         itemsets.write.mode("errorifexists").parquet(f"{attempt}/itemsets")
@@ -105,20 +107,63 @@ class LevelStore:
         ).text(self._commit(n))
 
 
-def _keep_frequent(rows: DataFrame, itemsets: DataFrame) -> DataFrame:
-    """Rows whose itemset is frequent and that can still be extended."""
-    keys = itemsets.select("itemset")
-    keys = F.broadcast(keys) if fits_broadcast(keys) else keys
-    return rows.filter(F.size("rest") > 0).join(keys, "itemset", "left_semi")
+def _pairs_level(pruned: DataFrame, s: int, with_frontier: bool):
+    """Level 2 from pruned baskets: (itemsets, frontier builder or None)."""
+    counted = pair_counts(pruned, s).select(
+        F.lit(2).cast("int").alias("size"),
+        F.array("item_a", "item_b").alias("itemset"),
+        "support",
+        F.monotonically_increasing_id().alias("set_id"),
+        F.col("item_a").alias("parent"),
+        F.col("item_b").alias("item"),
+    )
+    if not with_frontier:
+        return counted, None
+    rows = _tails(pruned).select("item_a", F.col("tail").alias("rest"))
+    rows = rows.select(F.col("item_a").alias("parent"), F.posexplode("rest").alias("j", "item"), "rest").select(
+        "parent", "item", F.slice("rest", F.col("j") + 2, F.greatest(F.size("rest"), F.lit(1))).alias("rest")
+    )
+
+    def build(saved: DataFrame) -> DataFrame:
+        keys = _lookup(saved.select("parent", "item", "set_id"))
+        return rows.filter(F.size("rest") > 0).join(keys, ["parent", "item"]).select("set_id", "rest")
 
+    return counted, build
 
-def _frontier_builder(candidates: DataFrame):
-    """A function of the saved level giving the candidate rows to carry on."""
+
+def _next_level(frontier: DataFrame, previous: DataFrame, size: int, s: int, with_frontier: bool):
+    """Level ``size`` from the previous level's frontier: (itemsets, frontier builder or None).
+
+    Candidates are counted as (parent set_id, item) pairs; the itemset arrays
+    are only built for the candidates that reach the threshold.
+    """
+    candidates = _extend(frontier)
+    counts = (
+        candidates.groupBy("set_id", "item")
+        .agg(F.count(F.lit(1)).alias("support"))
+        .filter(F.col("support") >= s)
+    )
+    parents = previous.select(F.col("set_id"), F.col("itemset").alias("prefix"))
+    counted = counts.join(parents, "set_id").select(
+        F.lit(size).cast("int").alias("size"),
+        F.concat("prefix", F.array("item")).alias("itemset"),
+        "support",
+        F.monotonically_increasing_id().alias("set_id_new"),
+        F.col("set_id").alias("parent"),
+        "item",
+    ).withColumnRenamed("set_id_new", "set_id")
+    if not with_frontier:
+        return counted, None
 
     def build(saved: DataFrame) -> DataFrame:
-        return _keep_frequent(candidates, saved)
+        keys = _lookup(saved.select(F.col("parent").alias("set_id"), "item", F.col("set_id").alias("child")))
+        return (
+            candidates.filter(F.size("rest") > 0)
+            .join(keys, ["set_id", "item"])
+            .select(F.col("child").alias("set_id"), "rest")
+        )
 
-    return build
+    return counted, build
 
 
 def mine_levels(
@@ -135,16 +180,15 @@ def mine_levels(
 
     Level 1 counts items; level 2 counts pairs straight from the baskets cut
     to frequent items; from level 3 on, the rows saved with the previous
-    level are extended. Rows to extend are only saved when another level
-    will read them. Mining stops at the first empty level. Levels already
-    committed under ``state_dir`` are reused, so calling this again with the
-    same arguments after a stop continues where the last run ended.
-    Returns size, itemset (sorted), support.
+    level are extended by one item each. Rows to extend are only saved when
+    another level will read them. Mining stops at the first empty level.
+    Levels already committed under ``state_dir`` are reused, so calling this
+    again with the same arguments after a stop continues where the last run
+    ended. Returns size, itemset (sorted), support.
     """
-    spark = baskets.sparkSession
     s = min_support_of(min_support)
     k = None if max_size is None else max(1, int(max_size))
-    store = LevelStore(spark, state_dir)
+    store = LevelStore(baskets.sparkSession, state_dir)
     if count not in ("baskets", "occurrences"):
         raise ValueError("count must be 'baskets' or 'occurrences'")
 
@@ -154,33 +198,59 @@ def mine_levels(
     n = store.last_committed()
     if n == 0:
         singles = frequent_items(baskets, s, count).select(
-            F.lit(1).cast("int").alias("size"), F.array("item").alias("itemset"), "support"
+            F.lit(1).cast("int").alias("size"),
+            F.array("item").alias("itemset"),
+            "support",
+            F.monotonically_increasing_id().alias("set_id"),
         )
         store.save(1, singles)
         n = 1
     while more_after(n) and store.itemsets(n).limit(1).count() > 0:
         if n == 1:
             items = store.itemsets(1).select(F.element_at("itemset", 1).alias("item"))
-            pruned = prune_baskets(baskets, items)
-            counted = pair_counts(pruned, s).select(
-                F.lit(2).cast("int").alias("size"), F.array("item_a", "item_b").alias("itemset"), "support"
-            )
-            candidates = _extend(_first_frontier(pruned))
+            counted, build = _pairs_level(prune_baskets(baskets, items), s, more_after(2))
         else:
             frontier = store.frontier(n)
             if frontier is None:
                 raise ValueError(f"level {n} was saved as a final level; mine again with a new state folder")
-            candidates = _extend(frontier)
-            counted = _count(candidates, n + 1, s)
-        store.save(n + 1, counted, _frontier_builder(candidates) if more_after(n + 1) else None)
+            counted, build = _next_level(frontier, store.itemsets(n), n + 1, s, more_after(n + 1))
+        store.save(n + 1, counted, build)
         n += 1
 
-    out = store.itemsets(1)
+    out = store.itemsets(1).select(*ITEMSET_COLUMNS)
     for i in range(2, n + 1):
-        out = out.unionByName(store.itemsets(i))
+        out = out.unionByName(store.itemsets(i).select(*ITEMSET_COLUMNS))
     return out
 
 
+def mine_all(baskets: DataFrame, min_support: int = 3, num_partitions: int | None = None) -> DataFrame:
+    """Every itemset, of any size, held by at least ``min_support`` baskets.
+
+    Uses Spark's parallel FP-growth, which grows patterns in conditional
+    trees per item group instead of listing candidates level by level, so
+    deep itemsets cost no extra passes over the baskets. Its support is a
+    fraction rounded up to a count, so ``(s - 0.5) / n`` yields exactly the
+    count threshold ``s``; baskets are cut to distinct, non-null items as it
+    requires. Returns size, itemset (sorted), support.
+    """
+    s = min_support_of(min_support)
+    clean = baskets.select(F.array_distinct(F.filter("items", lambda x: x.isNotNull())).alias("items"))
+    n = clean.count()
+    if n == 0:
+        return clean.select(
+            F.lit(0).cast("int").alias("size"), F.col("items").alias("itemset"), F.lit(0).cast("bigint").alias("support")
+        ).limit(0)
+    fp = FPGrowth(itemsCol="items", minSupport=(s - 0.5) / n, minConfidence=1.0)
+    if num_partitions:
+        fp = fp.setNumPartitions(num_partitions)
+    found = fp.fit(clean).freqItemsets
+    return found.select(
+        F.size("items").cast("int").alias("size"),
+        F.sort_array("items").alias("itemset"),
+        F.col("freq").cast("bigint").alias("support"),
+    )
+
+
 def pair_counts(pruned: DataFrame, min_support: int) -> DataFrame:
     """(item_a, item_b, support) with item_a < item_b, from sorted pruned baskets.
 
@@ -188,11 +258,9 @@ def pair_counts(pruned: DataFrame, min_support: int) -> DataFrame:
     the tail is exploded into pairs; pairs are counted as two plain columns
     with map-side partial aggregation.
     """
-    first = pruned.select(F.posexplode("items").alias("i", "item_a"), "items").select(
-        "item_a", F.slice("items", F.col("i") + 2, F.greatest(F.size("items"), F.lit(1))).alias("tail")
-    )
     return (
-        first.select("item_a", F.explode("tail").alias("item_b"))
+        _tails(pruned)
+        .select("item_a", F.explode("tail").alias("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.count(F.lit(1)).alias("support"))
         .filter(F.col("support") >= min_support)

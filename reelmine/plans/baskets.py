@@ -207,8 +207,9 @@ FREQUENT_ITEMSETS_RESUME_SQL = FREQUENT_ITEMSETS_SQL
 
 
 def all_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: int = 3) -> DataFrame:
-    """Every frequent itemset of any size (mining runs until a level is empty)."""
-    return _mine(_mining_baskets(spark, data_dir), "all_frequent_itemsets", min_support, None, None)
+    """Every frequent itemset of any size, mined with parallel FP-growth and saved."""
+    found = its.mine_all(_mining_baskets(spark, data_dir), min_support)
+    return saved_table(spark, found, "all_frequent_itemsets")
 
 
 def write_itemset_levels(

@@ -140,3 +140,14 @@ def test_containing_baskets_generic(spark):
     sets = spark.createDataFrame([(1, ["1", "2"]), (2, ["4", "1", "1"]), (3, ["9"]), (4, ["1"])], "set_id int, itemset array<string>")
     got = rows(its.containing_baskets(its.basket_memberships(b), sets))
     assert got == [(1, 2, 2), (2, 2, 2), (3, 1, 0), (4, 1, 3)]
+
+
+def test_unbounded_mining_equals_level_wise(spark, tmp_out):
+    # Seeded random baskets (made up for the test) with a repeated item.
+    rnd = random.Random(11)
+    data = [(str(i), [str(rnd.randrange(10)) for _ in range(rnd.randrange(0, 9))]) for i in range(80)]
+    data.append(("x", ["1", "1", "2"]))
+    b = _baskets(spark, data)
+    level_wise = rows(its.mine_levels(b, 3, None, _state(tmp_out)))
+    assert rows(its.mine_all(b, 3)) == level_wise
+    assert rows(its.mine_all(b, 0)) == rows(its.mine_levels(b, 1, None, _state(tmp_out, "all")))
