@@ -175,8 +175,9 @@ def mine_levels(
 ) -> DataFrame:
     """All itemsets of size 1..``max_size`` (unbounded if None) with support >= s.
 
-    ``count="occurrences"`` counts level-1 support by item positions, as the
-    original first level did; larger itemsets always count baskets.
+    ``count="occurrences"`` counts level-1 support by item positions, so an
+    item repeated within a basket counts twice; larger itemsets always count
+    baskets.
 
     Level 1 counts items; level 2 counts pairs straight from the baskets cut
     to frequent items; from level 3 on, the rows saved with the previous

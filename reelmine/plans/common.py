@@ -29,7 +29,7 @@ def exported_lines(
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-# SQL fragments used by the reference queries of several jobs (DuckDB dialect,
+# SQL fragments shared by the result statements of several jobs (DuckDB dialect,
 # over views named like the tables).
 SQL_PERIOD = "CAST((year(epoch_ms(rated_epoch * 1000)) // 3) * 3 AS INTEGER)"
 SQL_GENRES = "SELECT movie_id, unnest(genres) AS genre FROM movie_genres"
