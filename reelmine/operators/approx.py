@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.baskets import as_baskets, user_baskets
+from reelmine.operators.baskets import as_baskets, position_tails, user_baskets
 from reelmine.operators.joins import lookup_join
 from reelmine.operators.trends import explode_genres, with_period
 
@@ -113,9 +113,7 @@ def approx_frequent_pairs(ratings: DataFrame, min_share: float = 0.05, seed: int
     if p < 1.0:
         u = (F.xxhash64(F.col("user_id"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))) / float(1 << 53)
         baskets = baskets.filter(u < p)
-    first = baskets.select(F.posexplode("items").alias("i", "a"), "items").select(
-        "a", F.slice("items", F.col("i") + 2, F.greatest(F.size("items"), F.lit(1))).alias("tail")
-    )
+    first = position_tails(baskets).select(F.col("item_a").alias("a"), "tail")
     counts = first.select("a", F.explode("tail").alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
     est = F.round(F.col("n") / p).cast("bigint")
     return (

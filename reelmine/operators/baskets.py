@@ -55,11 +55,7 @@ def basket_pairs(baskets: DataFrame) -> DataFrame:
     the basket after it; the second pairs the position with each tail item.
     """
     keys = basket_keys(baskets)
-    first = baskets.select(
-        *keys,
-        F.posexplode("items").alias("i", "item_a"),
-        "items",
-    ).select(*keys, "i", "item_a", F.slice("items", F.col("i") + 2, F.size("items")).alias("tail"))
+    first = position_tails(baskets, keep=keys)
     return first.select(
         *keys,
         (F.col("i") + 1).cast("int").alias("pos_a"),
@@ -129,3 +125,32 @@ def prune_baskets(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
     exploded = baskets.select(*keys, F.explode(F.array_distinct("items")).alias("item"))
     kept = lookup_join(exploded, frequent.select("item"), "item", "left_semi")
     return kept.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
+# Baskets with more items than this have their per-position rows spread over
+# tasks before pairs are formed (a basket of m items yields m(m-1)/2 pairs).
+SPREAD_ABOVE = 512
+
+
+def position_tails(
+    baskets: DataFrame, items: str = "items", spread_above: int = SPREAD_ABOVE, keep: list[str] | None = None
+) -> DataFrame:
+    """(keep..., i, item_a, tail): each basket position with the items after it.
+
+    Rows of baskets larger than ``spread_above`` are redistributed by
+    (basket, position) before the tail is exploded, so the quadratic pair
+    work of one large basket is shared by many tasks instead of one; smaller
+    baskets are not shuffled.
+    """
+    keys = [c for c in baskets.columns if c != items]
+    keep = keep or []
+
+    def tails(df: DataFrame) -> DataFrame:
+        return df.select(*keys, F.posexplode(items).alias("i", "item_a"), items).select(
+            *keys, "i", "item_a", F.slice(items, F.col("i") + 2, F.greatest(F.size(items), F.lit(1))).alias("tail")
+        )
+
+    size = F.size(items)
+    small = tails(baskets.filter(size <= spread_above))
+    large = tails(baskets.filter(size > spread_above)).repartition(*keys, "i")
+    return small.unionByName(large).select(*keep, "i", "item_a", "tail")

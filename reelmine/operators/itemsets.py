@@ -23,7 +23,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine.operators.baskets import frequent_items, min_support_of, prune_baskets
+from reelmine.operators.baskets import frequent_items, min_support_of, position_tails, prune_baskets
 from reelmine.operators.joins import fits_broadcast
 from reelmine.sources import fs
 
@@ -31,10 +31,9 @@ ITEMSET_COLUMNS = ("size", "itemset", "support")
 
 
 def _tails(pruned: DataFrame) -> DataFrame:
-    """(item_a, tail) rows: each basket item with the sorted items after it."""
-    return pruned.select(F.posexplode("items").alias("i", "item_a"), "items").select(
-        "item_a", F.slice("items", F.col("i") + 2, F.greatest(F.size("items"), F.lit(1))).alias("tail")
-    )
+    """(item_a, tail) rows: each basket item with the sorted items after it;
+    large baskets are spread over tasks (see :func:`position_tails`)."""
+    return position_tails(pruned).select("item_a", "tail")
 
 
 def _extend(frontier: DataFrame) -> DataFrame:

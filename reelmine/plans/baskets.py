@@ -326,8 +326,8 @@ def association_rules(spark: SparkSession, data_dir: str, min_support: int = 2)
     """
     run = new_run_dir(spark, "association_rules")
     baskets = _mining_baskets(spark, data_dir)
-    saved_table(spark, bk.frequent_items(baskets, min_support), "", f"{run}/frequent_items")
-    rules = saved_table(spark, ru.association_rules(baskets, min_support), "", f"{run}/rules")
+    items = saved_table(spark, bk.frequent_items(baskets, min_support), "", f"{run}/frequent_items")
+    rules = saved_table(spark, ru.association_rules(baskets, min_support, supports=items), "", f"{run}/rules")
     write_lines(rules, f"{run}/rule_lines", _rule_line())
     return rules
 

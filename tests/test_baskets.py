@@ -151,3 +151,11 @@ def test_unbounded_mining_equals_level_wise(spark, tmp_out):
     level_wise = rows(its.mine_levels(b, 3, None, _state(tmp_out)))
     assert rows(its.mine_all(b, 3)) == level_wise
     assert rows(its.mine_all(b, 0)) == rows(its.mine_levels(b, 1, None, _state(tmp_out, "all")))
+
+
+def test_large_baskets_are_spread_without_changing_pairs(spark):
+    b = spark.createDataFrame([(1, ["a", "b", "c", "d"]), (2, ["a", "b"]), (3, [])], "line_id bigint, items array<string>")
+    spread = bk.position_tails(b, spread_above=2, keep=["line_id"])
+    plain = bk.position_tails(b, spread_above=100, keep=["line_id"])
+    assert rows(spread) == rows(plain)
+    assert "Exchange" in spread._jdf.queryExecution().executedPlan().toString()
