@@ -106,9 +106,9 @@ class LevelStore:
         ).text(self._commit(n))
 
 
-def _pairs_level(pruned: DataFrame, s: int, with_frontier: bool):
-    """Level 2 from pruned baskets: (itemsets, frontier builder or None)."""
-    counted = pair_counts(pruned, s).select(
+def _pairs_level(pruned: DataFrame, s: int) -> DataFrame:
+    """Level 2 counted straight from pruned baskets, with ids for later levels."""
+    return pair_counts(pruned, s).select(
         F.lit(2).cast("int").alias("size"),
         F.array("item_a", "item_b").alias("itemset"),
         "support",
@@ -116,18 +116,22 @@ def _pairs_level(pruned: DataFrame, s: int, with_frontier: bool):
         F.col("item_a").alias("parent"),
         F.col("item_b").alias("item"),
     )
-    if not with_frontier:
-        return counted, None
-    rows = _tails(pruned).select("item_a", F.col("tail").alias("rest"))
-    rows = rows.select(F.col("item_a").alias("parent"), F.posexplode("rest").alias("j", "item"), "rest").select(
-        "parent", "item", F.slice("rest", F.col("j") + 2, F.greatest(F.size("rest"), F.lit(1))).alias("rest")
-    )
 
-    def build(saved: DataFrame) -> DataFrame:
-        keys = _lookup(saved.select("parent", "item", "set_id"))
-        return rows.filter(F.size("rest") > 0).join(keys, ["parent", "item"]).select("set_id", "rest")
 
-    return counted, build
+def _pair_frontier(pruned: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(set_id, rest) rows of level 2, derived from the baskets when needed.
+
+    Each basket position pairs with each later item; rows whose pair is
+    frequent keep the items after the pair. These rows are about as large as
+    the level-3 candidates, so they are rebuilt in the counting pipeline
+    instead of being written.
+    """
+    rows = _tails(pruned).select(F.col("item_a").alias("parent"), F.posexplode("tail").alias("j", "item"), "tail")
+    rows = rows.select(
+        "parent", "item", F.slice("tail", F.col("j") + 2, F.greatest(F.size("tail"), F.lit(1))).alias("rest")
+    ).filter(F.size("rest") > 0)
+    keys = _lookup(pairs.select("parent", "item", "set_id"))
+    return rows.join(keys, ["parent", "item"]).select("set_id", "rest")
 
 
 def _next_level(frontier: DataFrame, previous: DataFrame, size: int, s: int, with_frontier: bool):
@@ -179,9 +183,10 @@ def mine_levels(
     baskets.
 
     Level 1 counts items; level 2 counts pairs straight from the baskets cut
-    to frequent items; from level 3 on, the rows saved with the previous
-    level are extended by one item each. Rows to extend are only saved when
-    another level will read them. Mining stops at the first empty level.
+    to frequent items; level 3 extends the frequent pairs found in those
+    baskets; from level 4 on, the rows saved with the previous level are
+    extended by one item each. Rows to extend are only saved when another
+    level will read them. Mining stops at the first empty level.
     Levels already committed under ``state_dir`` are reused, so calling this
     again with the same arguments after a stop continues where the last run
     ended. Returns size, itemset (sorted), support.
@@ -205,12 +210,15 @@ def mine_levels(
         )
         store.save(1, singles)
         n = 1
+    def pruned() -> DataFrame:
+        items = store.itemsets(1).select(F.element_at("itemset", 1).alias("item"))
+        return prune_baskets(baskets, items)
+
     while more_after(n) and store.itemsets(n).limit(1).count() > 0:
         if n == 1:
-            items = store.itemsets(1).select(F.element_at("itemset", 1).alias("item"))
-            counted, build = _pairs_level(prune_baskets(baskets, items), s, more_after(2))
+            counted, build = _pairs_level(pruned(), s), None
         else:
-            frontier = store.frontier(n)
+            frontier = _pair_frontier(pruned(), store.itemsets(2)) if n == 2 else store.frontier(n)
             if frontier is None:
                 raise ValueError(f"level {n} was saved as a final level; mine again with a new state folder")
             counted, build = _next_level(frontier, store.itemsets(n), n + 1, s, more_after(n + 1))
