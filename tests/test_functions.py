@@ -1,6 +1,3 @@
-import math
-
-from pyspark.sql import functions as F
 
 from reelmine.functions.text import _java_double, java_double_text, utf16_key
 from reelmine.functions.time import period_of_epoch
@@ -54,4 +51,3 @@ def test_utf16_order_puts_quote_first(spark):
 def test_epoch_out_of_range_has_no_period(spark):
     df = spark.createDataFrame([(99999999999999,)], "e bigint")
     assert df.select(period_of_epoch("e")).first()[0] is None
-    assert not math.isnan(0.0)
