@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from reelmine.operators.baskets import frequent_items, min_support_of, position_tails, prune_baskets
 from reelmine.operators.joins import fits_broadcast
+from reelmine.session import new_run_dir
 from reelmine.sources import fs
 
 ITEMSET_COLUMNS = ("size", "itemset", "support")
@@ -231,6 +232,26 @@ def mine_levels(
     return out
 
 
+def frequent_itemsets(
+    baskets: DataFrame,
+    min_support: int = 2,
+    max_size: int | None = 2,
+    count: str = "baskets",
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Itemsets of 1..``max_size`` items (any size if None) with support >= s.
+
+    Bounded sizes are mined level by level with durable levels under
+    ``state_dir`` (a new folder below the shared work folder by default);
+    unbounded mining uses FP-growth (see :func:`mine_all`).
+    """
+    if max_size is None and count == "baskets":
+        return mine_all(baskets, min_support)
+    if state_dir is None:
+        state_dir = new_run_dir(baskets.sparkSession, "frequent_itemsets_state")
+    return mine_levels(baskets, min_support, max_size, state_dir, count)
+
+
 def mine_all(baskets: DataFrame, min_support: int = 3, num_partitions: int | None = None) -> DataFrame:
     """Every itemset, of any size, held by at least ``min_support`` baskets.
 

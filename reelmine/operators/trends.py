@@ -198,3 +198,13 @@ def user_genre_counts(ratings: DataFrame, genres: DataFrame) -> DataFrame:
         .groupBy("user_id", "genre")
         .agg(F.sum(F.col("n") * F.col("n_occ")).alias("n_ratings"))
     )
+
+
+def top_rated_by_genre_period(
+    ratings: DataFrame, genres: DataFrame, titles: DataFrame, years: int = 3, tz: str = "UTC"
+) -> DataFrame:
+    """The titled movie with the highest mean rating in each (genre, period).
+
+    No minimum rating count; ties as in :func:`ranked_movies`.
+    """
+    return top_rated(item_genre_period_stats(ratings, genres, titles, years, tz))

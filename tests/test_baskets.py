@@ -159,3 +159,8 @@ def test_large_baskets_are_spread_without_changing_pairs(spark):
     plain = bk.position_tails(b, spread_above=100, keep=["line_id"])
     assert rows(spread) == rows(plain)
     assert "Exchange" in spread._jdf.queryExecution().executedPlan().toString()
+
+
+def test_frequent_itemsets_operator(spark):
+    b = _baskets(spark)
+    assert rows(its.frequent_itemsets(b, 2, 4)) == rows(its.frequent_itemsets(b, 2, None))

@@ -70,3 +70,8 @@ def test_user_genre_counts(spark):
     r, g, _ = _parse(spark, RATINGS_B, GENRES)
     r = r.withColumn("movie_id", F.col("movie_id"))
     assert rows(tr.user_genre_counts(r, g)) == [("1", "Comedy", 1), ("1", "Horror", 2), ("1", "Romance", 1), ("3", "Horror", 1)]
+
+
+def test_top_rated_operator(spark):
+    r, g, t = _parse(spark, RATINGS_B, GENRES, TITLES)
+    assert rows(tr.top_rated_by_genre_period(r, g, t)) == rows(tr.top_rated(tr.item_genre_period_stats(r, g, t)))
