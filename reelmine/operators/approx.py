@@ -98,18 +98,20 @@ def sample_fraction(n_users: int, min_share: float, rel_error: float = 0.1, z: f
     return min(1.0, need)
 
 
-def approx_frequent_pairs(ratings: DataFrame, min_share: float = 0.05, seed: int = 17) -> DataFrame:
+def approx_frequent_pairs(
+    ratings: DataFrame, min_share: float = 0.05, seed: int = 17, fraction: float | None = None
+) -> DataFrame:
     """Movie pairs rated together by at least ``min_share`` of all users, from a sample.
 
     Users are sampled by a hash of their id (so a retried task samples the
     same users), pairs are counted in the sampled baskets and scaled up by
     the sampling fraction. The fraction is chosen from the number of users so
     estimates are within 10% at four standard deviations; small inputs are
-    counted in full.
+    counted in full. ``fraction`` overrides the chosen fraction.
     """
     baskets = as_baskets(user_baskets(ratings.select("user_id", "movie_id")))
     n_users = baskets.count()
-    p = sample_fraction(n_users, min_share)
+    p = sample_fraction(n_users, min_share) if fraction is None else min(1.0, max(fraction, 1e-9))
     if p < 1.0:
         u = (F.xxhash64(F.col("user_id"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))) / float(1 << 53)
         baskets = baskets.filter(u < p)
