@@ -252,6 +252,18 @@ def frequent_itemsets(
     return mine_levels(baskets, min_support, max_size, state_dir, count)
 
 
+# Unbounded mining refuses inputs where s baskets share more items than this:
+# every subset of the shared items is frequent, 2^40 itemsets and more.
+MAX_SHARED_ITEMS = 40
+
+
+def shared_by_largest(baskets: DataFrame, s: int) -> int:
+    """Items common to the ``s`` largest baskets: a lower bound on the size of
+    the largest frequent itemset. Runs as a top-``s`` query in Spark."""
+    top = baskets.orderBy(F.size("items").desc()).limit(s).select(F.explode("items").alias("item"))
+    return top.groupBy("item").count().filter(F.col("count") >= s).count()
+
+
 def mine_all(baskets: DataFrame, min_support: int = 3, num_partitions: int | None = None) -> DataFrame:
     """Every itemset, of any size, held by at least ``min_support`` baskets.
 
@@ -261,9 +273,19 @@ def mine_all(baskets: DataFrame, min_support: int = 3, num_partitions: int | Non
     fraction rounded up to a count, so ``(s - 0.5) / n`` yields exactly the
     count threshold ``s``; baskets are cut to distinct, non-null items as it
     requires. Returns size, itemset (sorted), support.
+
+    When the ``s`` largest baskets share more than :data:`MAX_SHARED_ITEMS`
+    items the result cannot be listed (every subset of the shared items is
+    frequent) and a ``ValueError`` says so before any mining starts.
     """
     s = min_support_of(min_support)
     clean = baskets.select(F.array_distinct(F.filter("items", lambda x: x.isNotNull())).alias("items"))
+    shared = shared_by_largest(clean, s)
+    if shared > MAX_SHARED_ITEMS:
+        raise ValueError(
+            f"the {s} largest baskets share {shared} items, so there are at least 2^{shared} - 1 "
+            "frequent itemsets; bound the itemset size (frequent_itemsets with max_size) instead"
+        )
     n = clean.count()
     if n == 0:
         return clean.select(

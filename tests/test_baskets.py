@@ -164,3 +164,11 @@ def test_large_baskets_are_spread_without_changing_pairs(spark):
 def test_frequent_itemsets_operator(spark):
     b = _baskets(spark)
     assert rows(its.frequent_itemsets(b, 2, 4)) == rows(its.frequent_itemsets(b, 2, None))
+
+
+def test_unbounded_mining_refuses_combinatorial_output(spark):
+    big = [str(i) for i in range(60)]
+    b = _baskets(spark, [("1", big), ("2", big + ["x"]), ("3", big), ("4", ["y"])])
+    with pytest.raises(ValueError, match="2\\^60"):
+        its.mine_all(b, 3)
+    assert its.mine_all(b, 4).count() == 0
