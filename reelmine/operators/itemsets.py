@@ -1,18 +1,21 @@
-"""Frequent itemsets, mined level by level over baskets.
+"""Frequent itemsets: level-wise mining, FP-growth, candidates and containment.
 
-Level 1 counts single items. Baskets are then cut to their frequent items,
-sorted, and each basket becomes one row per frequent item ``x`` holding the
-items after ``x`` (its *rest*). Level n+1 appends each item of the rest to
-the level-n itemset, counts the new itemsets, keeps those with enough
-support and carries their rows forward. Each itemset of a basket is built
-once, in sorted order, so a count is a count of baskets. No basket's full
-set of k-subsets is ever listed, only extensions of frequent prefixes.
+Bounded mining works level by level over baskets cut to their frequent
+items and sorted. Level 1 counts items; level 2 counts the pairs of each
+basket (every position with the items after it); level 3 extends each
+frequent pair found in a basket by the items after it; from level 4 on,
+rows saved with the previous level, ``(set_id, rest)`` for each basket
+holding a frequent itemset, are extended by one item of their rest. Each
+itemset of a basket is built once, in sorted order, so a count is a count of
+baskets, and only extensions of frequent prefixes are ever listed.
 
 Every level is written to durable storage under a state folder and then
 read back: the lineage of each level is cut, an executor lost during level n
 recomputes at most level n, and a stopped job restarts after its last
 committed level. A level counts as committed once its commit marker exists;
 a half-written attempt has no marker and is never read.
+
+Unbounded mining uses Spark ML's parallel FP-growth instead.
 """
 
 from __future__ import annotations
@@ -211,6 +214,7 @@ def mine_levels(
         )
         store.save(1, singles)
         n = 1
+
     def pruned() -> DataFrame:
         items = store.itemsets(1).select(F.element_at("itemset", 1).alias("item"))
         return prune_baskets(baskets, items)
