@@ -172,3 +172,25 @@ def test_unbounded_mining_refuses_combinatorial_output(spark):
     with pytest.raises(ValueError, match="2\\^60"):
         its.mine_all(b, 3)
     assert its.mine_all(b, 4).count() == 0
+
+
+def test_recommendations_match_brute_force(spark):
+    # Seeded random ratings (made up for the test); top-n checked by enumeration.
+    rnd = random.Random(3)
+    pairs = sorted({(u, rnd.randrange(15)) for u in range(40) for _ in range(rnd.randrange(1, 7))})
+    um = spark.createDataFrame(pairs, "user_id bigint, movie_id bigint")
+    rules = ru.association_rules(um.groupBy("user_id").agg(F.collect_set("movie_id").alias("items")), 2)
+    got = rows(ru.recommend_from_rules(um, rules, 3))
+    conf = {(r.antecedent, r.consequent): r.confidence for r in rules.collect()}
+    rated = {}
+    for u, m in pairs:
+        rated.setdefault(u, set()).add(m)
+    want = []
+    for u, ms in rated.items():
+        best = {}
+        for (a, c), v in conf.items():
+            if a in ms and c not in ms:
+                best[c] = max(best.get(c, 0.0), v)
+        top = sorted(best.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+        want += [(u, m, v, i + 1) for i, (m, v) in enumerate(top)]
+    assert got == sorted(want)
