@@ -70,15 +70,18 @@ class LevelStore:
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.root = state_dir.rstrip("/")
+        self._attempts: dict[int, str] = {}
 
     def _commit(self, n: int) -> str:
         return f"{self.root}/commit_{n}"
 
     def committed(self, n: int) -> str | None:
         """The attempt folder of committed level ``n``, or None."""
-        if not fs.completed(self.spark, self._commit(n)):
-            return None
-        return self.spark.read.text(self._commit(n)).first()[0]
+        if n not in self._attempts:
+            if not fs.completed(self.spark, self._commit(n)):
+                return None
+            self._attempts[n] = self.spark.read.text(self._commit(n)).first()[0]
+        return self._attempts[n]
 
     def last_committed(self) -> int:
         n = 0
@@ -108,6 +111,7 @@ class LevelStore:
         self.spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.mode(
             "errorifexists"
         ).text(self._commit(n))
+        self._attempts[n] = attempt
 
 
 def _pairs_level(pruned: DataFrame, s: int) -> DataFrame:
