@@ -140,7 +140,9 @@ def position_tails(
     Rows of baskets larger than ``spread_above`` are redistributed by
     (basket, position) before the tail is exploded, so the quadratic pair
     work of one large basket is shared by many tasks instead of one; smaller
-    baskets are not shuffled.
+    baskets are not shuffled. The redistribution uses an explicit partition
+    count (the cluster's default parallelism), which adaptive execution does
+    not coalesce back into a few partitions.
     """
     keys = [c for c in baskets.columns if c != items]
     keep = keep or []
@@ -152,5 +154,6 @@ def position_tails(
 
     size = F.size(items)
     small = tails(baskets.filter(size <= spread_above))
-    large = tails(baskets.filter(size > spread_above)).repartition(*keys, "i")
+    spread = baskets.sparkSession.sparkContext.defaultParallelism
+    large = tails(baskets.filter(size > spread_above)).repartition(spread, *keys, "i")
     return small.unionByName(large).select(*keep, "i", "item_a", "tail")
