@@ -7,10 +7,12 @@ shuffle to a few bytes per group and partition whatever the input size.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.baskets import as_baskets, position_tails, user_baskets
+from reelmine.operators.baskets import as_baskets, frequent_items, position_tails, prune_baskets, user_baskets
 from reelmine.operators.joins import lookup_join
 from reelmine.operators.trends import explode_genres, with_period
 
@@ -108,13 +110,20 @@ def approx_frequent_pairs(
     the sampling fraction. The fraction is chosen from the number of users so
     estimates are within 10% at four standard deviations; small inputs are
     counted in full. ``fraction`` overrides the chosen fraction.
+
+    A pair is never rated by more users than either of its movies, and pairs
+    below 0.8 of the threshold must not be reported, so movies rated by
+    fewer users than that are dropped before pairing (their exact user
+    counts are cheap to get); only popular movies are paired.
     """
     baskets = as_baskets(user_baskets(ratings.select("user_id", "movie_id")))
     n_users = baskets.count()
     p = sample_fraction(n_users, min_share) if fraction is None else min(1.0, max(fraction, 1e-9))
+    popular = frequent_items(baskets, max(1, math.ceil(0.8 * min_share * n_users)))
     if p < 1.0:
         u = (F.xxhash64(F.col("user_id"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))) / float(1 << 53)
         baskets = baskets.filter(u < p)
+    baskets = prune_baskets(baskets, popular)
     first = position_tails(baskets).select(F.col("item_a").alias("a"), "tail")
     counts = first.select("a", F.explode("tail").alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
     est = F.round(F.col("n") / p).cast("bigint")
