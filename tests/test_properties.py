@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from reelmine.sources.text import classify_rating_lines, parse_basket_lines
 from tests.helpers import lines_df
 
+# Random, made-up lines mixing valid and malformed fields.
 FIELD = st.sampled_from(["", " ", "1", "01", "200", "0200", " 7", "a", "x y", "3.5", "-1", "1e3", "NaN", "2004-03-01", "99999999999999"])
 LINE = st.builds(
     lambda fs, cr: ",".join(fs) + ("\r" if cr else ""),
