@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.operators.baskets import frequent_items, min_support_of, position_tails, prune_baskets
-from reelmine.operators.joins import fits_broadcast
+from reelmine.operators.joins import fits_broadcast, lookup_join
 from reelmine.session import new_run_dir
 from reelmine.sources import fs
 
@@ -114,19 +114,50 @@ class LevelStore:
         self._attempts[n] = attempt
 
 
-def _pairs_level(pruned: DataFrame, s: int) -> DataFrame:
-    """Level 2 counted straight from pruned baskets, with ids for later levels."""
-    return pair_counts(pruned, s).select(
+def _codes(singles: DataFrame) -> DataFrame:
+    """(item, code) of the frequent items: the saved level-1 ``set_id``s.
+
+    Read from the written level, so every use sees the same codes.
+    """
+    return singles.select(F.element_at("itemset", 1).alias("item"), F.col("set_id").alias("code"))
+
+
+def _coded_baskets(baskets: DataFrame, codes: DataFrame) -> DataFrame:
+    """Baskets cut to frequent items, as code arrays in the items' text order.
+
+    Codes (longs) hash and compare faster than the item text in the pair and
+    candidate counts; sorting by the text keeps each itemset's canonical
+    order.
+    """
+    keys = [c for c in baskets.columns if c != "items"]
+    exploded = baskets.select(*keys, F.explode(F.array_distinct("items")).alias("item"))
+    kept = lookup_join(exploded, codes, "item")
+    return kept.groupBy(*keys).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("item", "code"))), lambda x: x["code"]).alias("items")
+    )
+
+
+def _decode(df: DataFrame, codes: DataFrame, code_col: str, item_col: str) -> DataFrame:
+    """Add ``item_col``: the item text of ``code_col``."""
+    lookup = codes.select(F.col("code").alias(code_col), F.col("item").alias(item_col))
+    return lookup_join(df, lookup, code_col)
+
+
+def _pairs_level(coded: DataFrame, codes: DataFrame, s: int) -> DataFrame:
+    """Level 2 counted straight from coded baskets, with ids for later levels."""
+    pairs = pair_counts(coded, s).select(F.col("item_a").alias("parent"), F.col("item_b").alias("item"), "support")
+    pairs = _decode(_decode(pairs, codes, "parent", "text_a"), codes, "item", "text_b")
+    return pairs.select(
         F.lit(2).cast("int").alias("size"),
-        F.array("item_a", "item_b").alias("itemset"),
+        F.array("text_a", "text_b").alias("itemset"),
         "support",
         F.monotonically_increasing_id().alias("set_id"),
-        F.col("item_a").alias("parent"),
-        F.col("item_b").alias("item"),
+        "parent",
+        "item",
     )
 
 
-def _pair_frontier(pruned: DataFrame, pairs: DataFrame) -> DataFrame:
+def _pair_frontier(coded: DataFrame, pairs: DataFrame) -> DataFrame:
     """(set_id, rest) rows of level 2, derived from the baskets when needed.
 
     Each basket position pairs with each later item; rows whose pair is
@@ -134,7 +165,7 @@ def _pair_frontier(pruned: DataFrame, pairs: DataFrame) -> DataFrame:
     the level-3 candidates, so they are rebuilt in the counting pipeline
     instead of being written.
     """
-    rows = _tails(pruned).select(F.col("item_a").alias("parent"), F.posexplode("tail").alias("j", "item"), "tail")
+    rows = _tails(coded).select(F.col("item_a").alias("parent"), F.posexplode("tail").alias("j", "item"), "tail")
     rows = rows.select(
         "parent", "item", F.slice("tail", F.col("j") + 2, F.greatest(F.size("tail"), F.lit(1))).alias("rest")
     ).filter(F.size("rest") > 0)
@@ -142,11 +173,14 @@ def _pair_frontier(pruned: DataFrame, pairs: DataFrame) -> DataFrame:
     return rows.join(keys, ["parent", "item"]).select("set_id", "rest")
 
 
-def _next_level(frontier: DataFrame, previous: DataFrame, size: int, s: int, with_frontier: bool):
+def _next_level(
+    frontier: DataFrame, previous: DataFrame, codes: DataFrame, size: int, s: int, with_frontier: bool
+):
     """Level ``size`` from the previous level's frontier: (itemsets, frontier builder or None).
 
-    Candidates are counted as (parent set_id, item) pairs; the itemset arrays
-    are only built for the candidates that reach the threshold.
+    Candidates are counted as (parent set_id, item code) pairs; the itemset
+    arrays are only built, and codes decoded, for the candidates that reach
+    the threshold.
     """
     candidates = _extend(frontier)
     counts = (
@@ -155,9 +189,9 @@ def _next_level(frontier: DataFrame, previous: DataFrame, size: int, s: int, wit
         .filter(F.col("support") >= s)
     )
     parents = previous.select(F.col("set_id"), F.col("itemset").alias("prefix"))
-    counted = counts.join(parents, "set_id").select(
+    counted = _decode(counts.join(parents, "set_id"), codes, "item", "text").select(
         F.lit(size).cast("int").alias("size"),
-        F.concat("prefix", F.array("item")).alias("itemset"),
+        F.concat("prefix", F.array("text")).alias("itemset"),
         "support",
         F.monotonically_increasing_id().alias("set_id_new"),
         F.col("set_id").alias("parent"),
@@ -219,18 +253,20 @@ def mine_levels(
         store.save(1, singles)
         n = 1
 
-    def pruned() -> DataFrame:
-        items = store.itemsets(1).select(F.element_at("itemset", 1).alias("item"))
-        return prune_baskets(baskets, items)
+    def codes() -> DataFrame:
+        return _codes(store.itemsets(1))
 
     while more_after(n) and store.itemsets(n).limit(1).count() > 0:
         if n == 1:
-            counted, build = _pairs_level(pruned(), s), None
+            counted, build = _pairs_level(_coded_baskets(baskets, codes()), codes(), s), None
         else:
-            frontier = _pair_frontier(pruned(), store.itemsets(2)) if n == 2 else store.frontier(n)
+            if n == 2:
+                frontier = _pair_frontier(_coded_baskets(baskets, codes()), store.itemsets(2))
+            else:
+                frontier = store.frontier(n)
             if frontier is None:
                 raise ValueError(f"level {n} was saved as a final level; mine again with a new state folder")
-            counted, build = _next_level(frontier, store.itemsets(n), n + 1, s, more_after(n + 1))
+            counted, build = _next_level(frontier, store.itemsets(n), codes(), n + 1, s, more_after(n + 1))
         store.save(n + 1, counted, build)
         n += 1
 
