@@ -7,7 +7,9 @@ frequent pair found in a basket by the items after it; from level 4 on,
 rows saved with the previous level, ``(set_id, rest)`` for each basket
 holding a frequent itemset, are extended by one item of their rest. Each
 itemset of a basket is built once, in sorted order, so a count is a count of
-baskets, and only extensions of frequent prefixes are ever listed.
+baskets, and only extensions of frequent prefixes are ever listed. From
+level 2 on, items travel as integer codes (the saved level-1 ids) and are
+decoded to text only for the itemsets that reach the threshold.
 
 Every level is written to durable storage under a state folder and then
 read back: the lineage of each level is cut, an executor lost during level n
@@ -62,9 +64,10 @@ class LevelStore:
     attempt that finished. Nothing is deleted: a new attempt always writes to
     a new folder.
 
-    Saved itemsets carry a ``set_id`` unique within their level. Frontier
-    rows are ``(set_id, rest)``: a basket holding that itemset, with the
-    basket's frequent items after the itemset's last one.
+    Saved itemsets carry a ``set_id`` unique within their level (level 1's
+    ids double as the item codes). Frontier rows are ``(set_id, rest)``: a
+    basket holding that itemset, with the codes of the basket's frequent
+    items after the itemset's last one.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
