@@ -125,7 +125,7 @@ def _codes(singles: DataFrame) -> DataFrame:
     return singles.select(F.element_at("itemset", 1).alias("item"), F.col("set_id").alias("code"))
 
 
-def _coded_baskets(baskets: DataFrame, codes: DataFrame) -> DataFrame:
+def _coded_baskets(baskets: DataFrame, codes: DataFrame, small: bool) -> DataFrame:
     """Baskets cut to frequent items, as code arrays in the items' text order.
 
     Codes (longs) hash and compare faster than the item text in the pair and
@@ -134,22 +134,22 @@ def _coded_baskets(baskets: DataFrame, codes: DataFrame) -> DataFrame:
     """
     keys = [c for c in baskets.columns if c != "items"]
     exploded = baskets.select(*keys, F.explode(F.array_distinct("items")).alias("item"))
-    kept = lookup_join(exploded, codes, "item")
+    kept = lookup_join(exploded, codes, "item", checked=small)
     return kept.groupBy(*keys).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("item", "code"))), lambda x: x["code"]).alias("items")
     )
 
 
-def _decode(df: DataFrame, codes: DataFrame, code_col: str, item_col: str) -> DataFrame:
+def _decode(df: DataFrame, codes: DataFrame, code_col: str, item_col: str, small: bool) -> DataFrame:
     """Add ``item_col``: the item text of ``code_col``."""
     lookup = codes.select(F.col("code").alias(code_col), F.col("item").alias(item_col))
-    return lookup_join(df, lookup, code_col)
+    return lookup_join(df, lookup, code_col, checked=small)
 
 
-def _pairs_level(coded: DataFrame, codes: DataFrame, s: int) -> DataFrame:
+def _pairs_level(coded: DataFrame, codes: DataFrame, s: int, small: bool) -> DataFrame:
     """Level 2 counted straight from coded baskets, with ids for later levels."""
     pairs = pair_counts(coded, s).select(F.col("item_a").alias("parent"), F.col("item_b").alias("item"), "support")
-    pairs = _decode(_decode(pairs, codes, "parent", "text_a"), codes, "item", "text_b")
+    pairs = _decode(_decode(pairs, codes, "parent", "text_a", small), codes, "item", "text_b", small)
     return pairs.select(
         F.lit(2).cast("int").alias("size"),
         F.array("text_a", "text_b").alias("itemset"),
@@ -177,7 +177,7 @@ def _pair_frontier(coded: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _next_level(
-    frontier: DataFrame, previous: DataFrame, codes: DataFrame, size: int, s: int, with_frontier: bool
+    frontier: DataFrame, previous: DataFrame, codes: DataFrame, small: bool, size: int, s: int, with_frontier: bool
 ):
     """Level ``size`` from the previous level's frontier: (itemsets, frontier builder or None).
 
@@ -192,7 +192,7 @@ def _next_level(
         .filter(F.col("support") >= s)
     )
     parents = previous.select(F.col("set_id"), F.col("itemset").alias("prefix"))
-    counted = _decode(counts.join(parents, "set_id"), codes, "item", "text").select(
+    counted = _decode(counts.join(parents, "set_id"), codes, "item", "text", small).select(
         F.lit(size).cast("int").alias("size"),
         F.concat("prefix", F.array("text")).alias("itemset"),
         "support",
@@ -256,20 +256,22 @@ def mine_levels(
         store.save(1, singles)
         n = 1
 
-    def codes() -> DataFrame:
-        return _codes(store.itemsets(1))
+    codes = _codes(store.itemsets(1))
+    small = None  # whether the codes fit a broadcast; probed once, when first needed
 
     while more_after(n) and store.itemsets(n).limit(1).count() > 0:
+        if small is None:
+            small = fits_broadcast(codes)
         if n == 1:
-            counted, build = _pairs_level(_coded_baskets(baskets, codes()), codes(), s), None
+            counted, build = _pairs_level(_coded_baskets(baskets, codes, small), codes, s, small), None
         else:
             if n == 2:
-                frontier = _pair_frontier(_coded_baskets(baskets, codes()), store.itemsets(2))
+                frontier = _pair_frontier(_coded_baskets(baskets, codes, small), store.itemsets(2))
             else:
                 frontier = store.frontier(n)
             if frontier is None:
                 raise ValueError(f"level {n} was saved as a final level; mine again with a new state folder")
-            counted, build = _next_level(frontier, store.itemsets(n), codes(), n + 1, s, more_after(n + 1))
+            counted, build = _next_level(frontier, store.itemsets(n), codes, small, n + 1, s, more_after(n + 1))
         store.save(n + 1, counted, build)
         n += 1
 
