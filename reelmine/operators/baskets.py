@@ -24,15 +24,25 @@ def user_baskets(ratings: DataFrame, distinct: bool = True) -> DataFrame:
 
     With ``distinct`` each movie appears once; otherwise once per rating row.
     Rating value and time play no part. Sets are built by partial
-    aggregation, so repeated rows are dropped before the shuffle.
+    aggregation, so repeated rows are dropped before the shuffle. Lists with
+    repeats are built from (movie, count) pairs and expanded only in the
+    output row, so a user with a huge number of rating rows shuffles one
+    entry per distinct movie rather than one per row.
     """
-    agg = F.collect_set("movie_id") if distinct else F.collect_list("movie_id")
-    return (
-        ratings.filter(F.col("movie_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.sort_array(agg).alias("movie_ids"))
-        .withColumn("n_items", F.size("movie_ids"))
-    )
+    rated = ratings.filter(F.col("movie_id").isNotNull())
+    if distinct:
+        baskets = rated.groupBy("user_id").agg(F.sort_array(F.collect_set("movie_id")).alias("movie_ids"))
+    else:
+        counts = rated.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).cast("int").alias("c"))
+        baskets = counts.groupBy("user_id").agg(
+            F.flatten(
+                F.transform(
+                    F.sort_array(F.collect_list(F.struct("movie_id", "c"))),
+                    lambda x: F.array_repeat(x["movie_id"], x["c"]),
+                )
+            ).alias("movie_ids")
+        )
+    return baskets.withColumn("n_items", F.size("movie_ids"))
 
 
 def as_baskets(user_basket_rows: DataFrame) -> DataFrame:
