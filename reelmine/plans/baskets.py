@@ -42,7 +42,7 @@ def rating_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rated movies per user, saved and written as basket lines."""
     run = new_run_dir(spark, "user_baskets")
-    saved = saved_table(spark, bk.user_baskets(tb.ratings(spark, data_dir, "user_id", "movie_id")), "", f"{run}/table")
+    saved = saved_table(spark, bk.user_baskets(tb.ratings(spark, data_dir, "user_id", "movie_id")), path=f"{run}/table")
     line = F.concat_ws(",", F.col("user_id").cast("string"), F.array_join("movie_ids", ","))
     write_lines(saved, f"{run}/lines", line)
     return saved
@@ -238,7 +238,7 @@ def frequent_itemsets_from_ratings(
     written to its own folder.
     """
     run = new_run_dir(spark, "frequent_itemsets_from_ratings")
-    baskets = saved_table(spark, rating_baskets(spark, data_dir), "", f"{run}/baskets")
+    baskets = saved_table(spark, rating_baskets(spark, data_dir), path=f"{run}/baskets")
     mined = its.mine_levels(baskets, min_support, max_size, f"{run}/state")
     write_levels(mined, f"{run}/levels/size_")
     return mined
@@ -326,8 +326,8 @@ def association_rules(spark: SparkSession, data_dir: str, min_support: int = 2)
     """
     run = new_run_dir(spark, "association_rules")
     baskets = _mining_baskets(spark, data_dir)
-    items = saved_table(spark, bk.frequent_items(baskets, min_support), "", f"{run}/frequent_items")
-    rules = saved_table(spark, ru.association_rules(baskets, min_support, supports=items), "", f"{run}/rules")
+    items = saved_table(spark, bk.frequent_items(baskets, min_support), path=f"{run}/frequent_items")
+    rules = saved_table(spark, ru.association_rules(baskets, min_support, supports=items), path=f"{run}/rules")
     write_lines(rules, f"{run}/rule_lines", _rule_line())
     return rules
 

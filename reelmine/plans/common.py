@@ -9,13 +9,17 @@ from reelmine.session import new_run_dir
 from reelmine.sources.sinks import write_lines, write_table
 
 
-def saved_table(spark: SparkSession, df: DataFrame, job: str, path: str | None = None) -> DataFrame:
+def saved_table(spark: SparkSession, df: DataFrame, job: str | None = None, path: str | None = None) -> DataFrame:
     """Write ``df`` as a new Parquet table and return the table as read back.
 
-    Reading the written table back cuts the lineage, so later use of the
-    result never recomputes the job.
+    The table goes to ``path``, or to a new folder for ``job`` below the
+    shared work folder. Reading the written table back cuts the lineage, so
+    later use of the result never recomputes the job.
     """
-    path = path or new_run_dir(spark, job)
+    if path is None:
+        if job is None:
+            raise ValueError("give a job name or a path")
+        path = new_run_dir(spark, job)
     write_table(df, path)
     return spark.read.parquet(path)
 
