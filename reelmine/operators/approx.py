@@ -70,14 +70,9 @@ def heavy_hitters(ratings: DataFrame, phi: float = 0.01) -> DataFrame:
     """
     rows = ratings.filter(F.col("movie_id").isNotNull())
     counts = rows.groupBy("movie_id").agg(F.count(F.lit(1)).alias("est_ratings"))
-    total = rows.agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
-    # The total is one row, so broadcasting it is bounded by construction.
-    return (
-        counts.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .filter(F.col("est_ratings") >= F.col("n") * phi)
-        .select("movie_id", "est_ratings")
-    )
+    # The total is a scalar subquery: computed once, then compared per movie.
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col("est_ratings") >= total * phi).select("movie_id", "est_ratings")
 
 
 def approx_median_rating(ratings: DataFrame, genres: DataFrame, accuracy: int = 10_000) -> DataFrame:
