@@ -125,7 +125,7 @@ def _codes(singles: DataFrame) -> DataFrame:
     return singles.select(F.element_at("itemset", 1).alias("item"), F.col("set_id").alias("code"))
 
 
-def _coded_baskets(baskets: DataFrame, codes: DataFrame, small: bool) -> DataFrame:
+def coded_baskets(baskets: DataFrame, codes: DataFrame, small: bool) -> DataFrame:
     """Baskets cut to frequent items, as code arrays in the items' text order.
 
     Codes (longs) hash and compare faster than the item text in the pair and
@@ -140,7 +140,7 @@ def _coded_baskets(baskets: DataFrame, codes: DataFrame, small: bool) -> DataFra
     )
 
 
-def _decode(df: DataFrame, codes: DataFrame, code_col: str, item_col: str, small: bool) -> DataFrame:
+def decode_codes(df: DataFrame, codes: DataFrame, code_col: str, item_col: str, small: bool) -> DataFrame:
     """Add ``item_col``: the item text of ``code_col``."""
     lookup = codes.select(F.col("code").alias(code_col), F.col("item").alias(item_col))
     return lookup_join(df, lookup, code_col, checked=small)
@@ -149,7 +149,7 @@ def _decode(df: DataFrame, codes: DataFrame, code_col: str, item_col: str, small
 def _pairs_level(coded: DataFrame, codes: DataFrame, s: int, small: bool) -> DataFrame:
     """Level 2 counted straight from coded baskets, with ids for later levels."""
     pairs = pair_counts(coded, s).select(F.col("item_a").alias("parent"), F.col("item_b").alias("item"), "support")
-    pairs = _decode(_decode(pairs, codes, "parent", "text_a", small), codes, "item", "text_b", small)
+    pairs = decode_codes(decode_codes(pairs, codes, "parent", "text_a", small), codes, "item", "text_b", small)
     return pairs.select(
         F.lit(2).cast("int").alias("size"),
         F.array("text_a", "text_b").alias("itemset"),
@@ -192,7 +192,7 @@ def _next_level(
         .filter(F.col("support") >= s)
     )
     parents = previous.select(F.col("set_id"), F.col("itemset").alias("prefix"))
-    counted = _decode(counts.join(parents, "set_id"), codes, "item", "text", small).select(
+    counted = decode_codes(counts.join(parents, "set_id"), codes, "item", "text", small).select(
         F.lit(size).cast("int").alias("size"),
         F.concat("prefix", F.array("text")).alias("itemset"),
         "support",
@@ -263,10 +263,10 @@ def mine_levels(
         if small is None:
             small = fits_broadcast(codes)
         if n == 1:
-            counted, build = _pairs_level(_coded_baskets(baskets, codes, small), codes, s, small), None
+            counted, build = _pairs_level(coded_baskets(baskets, codes, small), codes, s, small), None
         else:
             if n == 2:
-                frontier = _pair_frontier(_coded_baskets(baskets, codes, small), store.itemsets(2))
+                frontier = _pair_frontier(coded_baskets(baskets, codes, small), store.itemsets(2))
             else:
                 frontier = store.frontier(n)
             if frontier is None:

@@ -326,7 +326,11 @@ def association_rules(spark: SparkSession, data_dir: str, min_support: int = 2)
     """
     run = new_run_dir(spark, "association_rules")
     baskets = _mining_baskets(spark, data_dir)
-    items = saved_table(spark, bk.frequent_items(baskets, min_support), path=f"{run}/frequent_items")
+    items = saved_table(
+        spark,
+        bk.frequent_items(baskets, min_support).withColumn("code", F.monotonically_increasing_id()),
+        path=f"{run}/frequent_items",
+    )
     rules = saved_table(spark, ru.association_rules(baskets, min_support, supports=items), path=f"{run}/rules")
     write_lines(rules, f"{run}/rule_lines", _rule_line())
     return rules
