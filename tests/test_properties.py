@@ -53,3 +53,19 @@ def test_rating_line_reasons_match_rules(spark, lines):
     got = {r.line_id: r.reason for r in classify_rating_lines(lines_df(spark, lines)).collect()}
     want = {i + 1: reason_of(s) for i, s in enumerate(lines)}
     assert got == want
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False).filter(lambda x: x != 0), min_size=1, max_size=60))
+def test_double_text_rules(spark, values):
+    from reelmine.functions.text import java_double_text
+
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for v, s in df.select("v", java_double_text("v").alias("s")).collect():
+        assert float(s) == v
+        mantissa = s.split("E")[0]
+        assert "." in mantissa and mantissa.split(".")[1] != ""
+        assert ("E" in s) == (abs(v) < 1e-3 or abs(v) >= 1e7)
+        digits = mantissa.replace("-", "").replace(".", "").lstrip("0").rstrip("0")
+        shortest = repr(v).split("e")[0].replace("-", "").replace(".", "").lstrip("0").rstrip("0")
+        assert len(digits) <= len(shortest)
