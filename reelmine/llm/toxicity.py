@@ -94,10 +94,9 @@ def fit_ngram_model(grams: list[np.ndarray], labels: np.ndarray, shares: tuple[f
     if shares:
         weight = np.where(labels == 1, shares[1] / n1, shares[0] / n0) * len(labels) / sum(shares)
         prior = np.log(shares[1] / shares[0])
-    flat = np.concatenate(grams)
-    rows = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-    toxic = np.bincount(flat[labels[rows] == 1], minlength=size)
-    other = np.bincount(flat, minlength=size) - toxic
+    toxic, other = np.zeros(size), np.zeros(size)
+    for g, y in zip(grams, labels):
+        (toxic if y else other)[g] += 1
     p, q, share = toxic / n1, other / n0, (toxic + other) / len(labels)
     z = (p - q) / np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n1 + 1 / n0))
     kept = np.flatnonzero((np.abs(z) >= least_z) & (toxic + other >= 4))
@@ -106,8 +105,8 @@ def fit_ngram_model(grams: list[np.ndarray], labels: np.ndarray, shares: tuple[f
     ratio = np.log((toxic[kept] + smoothing) / (n1 + 2 * smoothing)) - np.log((other[kept] + smoothing) / (n0 + 2 * smoothing))
     column = np.full(size, -1)
     column[kept] = np.arange(len(kept))
-    used = column[flat] >= 0
-    row, col = rows[used], column[flat[used]]
+    cols = [c[c >= 0] for c in (column[g] for g in grams)]
+    row, col = np.repeat(np.arange(len(cols)), [len(c) for c in cols]), np.concatenate(cols)
     value = ratio[col]
     forward = lambda w: np.bincount(row, value * w[col], len(labels))
     back = lambda e: np.bincount(col, value * e[row], len(kept)) / len(labels)
