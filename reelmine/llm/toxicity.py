@@ -9,6 +9,7 @@ not add up noise, and scoring keeps only the few n-grams that carry weight.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -47,12 +48,21 @@ def char_ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield mixed >> np.uint32(32 - BITS), np.where(whole, owner[: len(h)], -1)
 
 
-def present_ngrams(texts: list[str]) -> list[np.ndarray]:
-    """The distinct hashed n-grams of each text."""
+def packed(grams: np.ndarray) -> bytes:
+    """Sorted distinct n-grams in compressed form: about a byte and a half each."""
+    return zlib.compress(np.diff(grams, prepend=np.uint32(0)).astype("<u4").tobytes(), 1)
+
+
+def unpacked(grams: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(grams), "<u4"), dtype=np.int64)
+
+
+def present_ngrams(texts: list[str]) -> list[bytes]:
+    """The distinct hashed n-grams of each text, packed."""
     out = []
     for t in texts:
         found = [g[o >= 0] for g, o in char_ngrams([t])]
-        out.append(np.unique(np.concatenate(found)) if found else np.empty(0, np.uint32))
+        out.append(packed(np.unique(np.concatenate(found)) if found else np.empty(0, np.uint32)))
     return out
 
 
@@ -76,8 +86,8 @@ class NgramModel:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def fit_ngram_model(grams: list[np.ndarray], labels: np.ndarray, shares: tuple[float, float] | None = None, smoothing: float = 1.0, least_z: float = 5.0, ridge: float = 1e-4, steps: int = 400) -> NgramModel:
-    """Fit on the distinct n-grams of labelled texts (``labels``: 1 for toxic).
+def fit_ngram_model(grams: list[bytes], labels: np.ndarray, shares: tuple[float, float] | None = None, smoothing: float = 1.0, least_z: float = 5.0, ridge: float = 1e-4, steps: int = 400) -> NgramModel:
+    """Fit on the packed n-grams of labelled texts (``labels``: 1 for toxic).
 
     N-grams count only where the shares of toxic and other texts holding them
     differ by ``least_z`` standard errors. ``shares`` are the shares of the two
@@ -96,7 +106,7 @@ def fit_ngram_model(grams: list[np.ndarray], labels: np.ndarray, shares: tuple[f
         prior = np.log(shares[1] / shares[0])
     toxic, other = np.zeros(size), np.zeros(size)
     for g, y in zip(grams, labels):
-        (toxic if y else other)[g] += 1
+        (toxic if y else other)[unpacked(g)] += 1
     p, q, share = toxic / n1, other / n0, (toxic + other) / len(labels)
     z = (p - q) / np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n1 + 1 / n0))
     kept = np.flatnonzero((np.abs(z) >= least_z) & (toxic + other >= 4))
@@ -105,7 +115,7 @@ def fit_ngram_model(grams: list[np.ndarray], labels: np.ndarray, shares: tuple[f
     ratio = np.log((toxic[kept] + smoothing) / (n1 + 2 * smoothing)) - np.log((other[kept] + smoothing) / (n0 + 2 * smoothing))
     column = np.full(size, -1)
     column[kept] = np.arange(len(kept))
-    cols = [c[c >= 0] for c in (column[g] for g in grams)]
+    cols = [c[c >= 0] for c in (column[unpacked(g)] for g in grams)]
     row, col = np.repeat(np.arange(len(cols)), [len(c) for c in cols]), np.concatenate(cols)
     value = ratio[col]
     forward = lambda w: np.bincount(row, value * w[col], len(labels))
@@ -135,12 +145,11 @@ def train_toxicity_model(labelled: DataFrame, max_rows: int = 3000) -> NgramMode
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"label": b["label"], "grams": [g.astype("<u4").tobytes() for g in present_ngrams(b["text"].tolist())]})
+            yield pd.DataFrame({"label": b["label"], "grams": present_ngrams(b["text"].tolist())})
 
     sample, shares = balanced_sample(labelled, "toxic", max_rows)
     rows = sample.mapInPandas(features, "label int, grams binary").toPandas()
-    grams = [np.frombuffer(g, "<u4") for g in rows["grams"]]
-    return fit_ngram_model(grams, rows["label"].to_numpy(int), shares if all(shares) else None)
+    return fit_ngram_model(rows["grams"].tolist(), rows["label"].to_numpy(int), shares if all(shares) else None)
 
 
 def score_toxicity(docs: DataFrame, model: NgramModel, name: str = "score") -> DataFrame:
