@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine.llm.labels import balanced_sample, held_out, labelled_documents
+from reelmine.llm.labels import balanced_sample, held_out
 from reelmine.llm.words import blocks, word_hashes
 
 WORD_BUCKETS = 1 << 12
@@ -143,15 +143,15 @@ def fit_machine(row: np.ndarray, col: np.ndarray, value: np.ndarray, labels: np.
     return FactorisationMachine(float(params[0][0]), params[1], params[2])
 
 
-def train_quality_model(labelled: DataFrame, max_rows: int = 2000) -> FactorisationMachine:
-    """Fit on ``labelled`` (doc_id, text, quality): at most ``max_rows`` rows of each label, chosen by a hash of the id."""
+def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 2000) -> FactorisationMachine:
+    """Fit on ``docs`` (doc_id, text) and ``labels`` (doc_id, quality): at most ``max_rows`` rows of each label, chosen by a hash of the id."""
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             parts = [feature_rows([t])[1:] for t in b["text"]]
             yield pd.DataFrame({"label": b["label"], "col": [c.astype("<i4").tobytes() for c, _ in parts], "value": [v.astype("<f4").tobytes() for _, v in parts]})
 
-    sample, shares = balanced_sample(labelled, "quality", max_rows)
+    sample, shares = balanced_sample(docs, labels, "quality", max_rows)
     rows = sample.mapInPandas(features, "label int, col binary, value binary").toPandas()
     cols = [np.frombuffer(c, "<i4") for c in rows["col"]]
     row = np.repeat(np.arange(len(rows)), [len(c) for c in cols])
@@ -173,8 +173,8 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, name: str = "sco
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Quality score of every document, learned from the ``labels`` table."""
-    model = train_quality_model(labelled_documents(spark, data_dir, "quality"))
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    model = train_quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return score_quality(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )

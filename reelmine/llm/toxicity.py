@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine.llm.labels import balanced_sample, held_out, labelled_documents
+from reelmine.llm.labels import balanced_sample, held_out
 from reelmine.llm.words import blocks
 
 SIZES = (3, 4, 5, 6)
@@ -136,8 +136,8 @@ def fit_ngram_model(grams: list[bytes], labels: np.ndarray, shares: tuple[float,
     return NgramModel(weights, float(b))
 
 
-def train_toxicity_model(labelled: DataFrame, max_rows: int = 3000) -> NgramModel:
-    """Fit on ``labelled`` (doc_id, text, toxic): at most ``max_rows`` rows of each label.
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 3000) -> NgramModel:
+    """Fit on ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic): at most ``max_rows`` rows of each label.
 
     The rows are chosen by a hash of their id; the true shares of the labels
     are counted over all rows and set the scores' level.
@@ -147,7 +147,7 @@ def train_toxicity_model(labelled: DataFrame, max_rows: int = 3000) -> NgramMode
         for b in batches:
             yield pd.DataFrame({"label": b["label"], "grams": present_ngrams(b["text"].tolist())})
 
-    sample, shares = balanced_sample(labelled, "toxic", max_rows)
+    sample, shares = balanced_sample(docs, labels, "toxic", max_rows)
     rows = sample.mapInPandas(features, "label int, grams binary").toPandas()
     return fit_ngram_model(rows["grams"].tolist(), rows["label"].to_numpy(int), shares if all(shares) else None)
 
@@ -166,8 +166,8 @@ def score_toxicity(docs: DataFrame, model: NgramModel, name: str = "score") -> D
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Toxicity score of every document, learned from the ``labels`` table."""
-    model = train_toxicity_model(labelled_documents(spark, data_dir, "toxic"))
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    model = train_toxicity_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return score_toxicity(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
