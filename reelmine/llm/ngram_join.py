@@ -3,8 +3,9 @@
 The n-grams of all documents have one global order, that of their hashes. The
 order is cut into fragments, more of them than n-grams in which two linked
 documents can differ, so at least one fragment of such a pair is the same.
-Documents with a common fragment are linked candidates and gather in families.
-Within a family the n-gram order is again cut into fragments; the overlap of
+Documents with a common fragment are candidates; counts of their n-grams along
+the order rule out most of those that share it by chance. The rest gather in
+families. Within a family the n-gram order is again cut into fragments; the overlap of
 every pair is counted fragment by fragment and summed.
 
 Equal n-gram sets count as one from the start, and families are cut into
@@ -30,7 +31,11 @@ BLOCK = 700
 # N-grams per fragment when overlaps are counted.
 FRAGMENT = 4096
 # With so many fragments, linked documents surely share one of more than TINY n-grams.
-MANY, TINY = 20, 2
+MANY, TINY = 80, 2
+# Stretches of the n-gram order for which a set's n-grams are counted.
+STRETCHES = 64
+# In larger groups with a common fragment every member counts as a candidate.
+COUNTED_GROUP = 2000
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -126,8 +131,13 @@ def linked_to(sets: list[np.ndarray], percent: int) -> np.ndarray:
         root = low
 
 
+def stretch_counts(grams: np.ndarray) -> bytes:
+    """How many of the set's n-grams lie in each stretch of the order, up to 255."""
+    return np.minimum(np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=STRETCHES), 255).astype(np.uint8).tobytes()
+
+
 def measured_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, the set's number and its fragment keys; a task lists the keys of equal sets once."""
+    """doc_id, n_shingles and the set's number; for one of equal sets in a task also fragment keys and counts."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cutter, seen = Fragments(percent), set()
@@ -139,11 +149,37 @@ def measured_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     number = int(mixed(np.array([mixed(grams).sum() + np.uint64(len(grams))]))[0].astype(np.int64)) if len(grams) else None
                     new = number is not None and number not in seen
                     seen.add(number)
-                    rows.append((doc_id, len(grams), number, cutter.keys(grams).astype(np.int64) if new else None))
-            out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "keys"])
+                    rows.append((doc_id, len(grams), number, *((cutter.keys(grams).astype(np.int64), stretch_counts(grams)) if new else (None, None))))
+            out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "keys", "counts"])
             yield out.astype({"set_id": "Int64"})
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(measure, "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>")
+    schema = "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>, counts binary"
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(measure, schema)
+
+
+def plausible(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between sets with equal ``key`` whose counts don't rule out the wanted similarity.
+
+    Sets differ in at least as many n-grams as their counts do in all.
+    """
+    key, ids, size = (rows[c].to_numpy() for c in ("key", "set_id", "n_shingles"))
+    counts = np.frombuffer(b"".join(rows["counts"]), np.uint8).reshape(-1, STRETCHES).astype(np.int16)
+    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    lengths = np.diff(np.r_[starts, len(key)])
+    first = np.repeat(starts, lengths)
+
+    def near(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        return np.abs(counts[i] - counts[j]).sum(axis=1) * (100 + percent) <= (size[i] + size[j]) * (100 - percent)
+
+    every = np.arange(len(key))
+    close = near(every, first) | (np.repeat(lengths, lengths) > COUNTED_GROUP)
+    links = [np.stack([every[close], first[close]])]
+    for i in np.flatnonzero(~close):
+        group = np.arange(first[i] + 1, first[i] + lengths[np.searchsorted(starts, first[i])])
+        group = group[near(np.full(len(group), i), group)]
+        links.append(np.stack([np.full(len(group), i), group]))
+    a, b = np.concatenate(links, axis=1)
+    return pd.DataFrame({"node": ids[a], "near": ids[b]})[ids[a] != ids[b]].drop_duplicates()
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -161,8 +197,24 @@ def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[p
 def similar_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (node, near) between different n-gram sets, enough of them to connect all that are linked."""
     same = Window.partitionBy("key")
-    shared = sets.select("set_id", F.explode("keys").alias("key")).withColumn("first", F.min("set_id").over(same)).where("set_id != first")
-    families = connected_components(shared.select("set_id", "first"))
+    keyed = sets.select("set_id", F.explode("keys").alias("key"))
+    shared = keyed.withColumns({"low": F.min("set_id").over(same), "high": F.max("set_id").over(same)}).where("low != high").select("key", "set_id")
+    counted = sets.where("counts is not null").select("set_id", "n_shingles", "counts").distinct()
+
+    def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for b in batches:
+            b = b if rest is None else pd.concat([rest, b], ignore_index=True)
+            if len(b):
+                ended = (b["key"] != b["key"].iloc[-1]).to_numpy()
+                rest = b[~ended]
+                if ended.any():
+                    yield plausible(b[ended], percent)
+        if rest is not None:
+            yield plausible(rest, percent)
+
+    sorted_keys = shared.join(counted, "set_id").repartition("key").sortWithinPartitions("key", "set_id")
+    families = connected_components(sorted_keys.mapInPandas(candidates, "node bigint, near bigint"))
     sizes = families.groupBy("root").agg(F.ceil(F.count("*") / (BLOCK // 2)).cast("int").alias("blocks"))
     reader = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
