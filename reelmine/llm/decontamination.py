@@ -16,6 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmine.llm.saved import saved
+from reelmine.operators.joins import lookup_join
+
 # Items shorter than this many characters can't be told from ordinary text.
 LEAST_CHARS = 25
 BLOCK_CHARS = 1_000_000
@@ -135,7 +138,8 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, error_rate: float = 0.
 
 def without_passages(docs: DataFrame, items: DataFrame, error_rate: float = 0.08) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage; rows with a null id and a passage stay."""
-    return docs.join(benchmark_passages(docs, items, error_rate).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = saved(benchmark_passages(docs, items, error_rate).select("doc_id").distinct(), "passages")
+    return lookup_join(docs, found, "doc_id", "left_anti").select(docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmine.llm.saved import saved
 from reelmine.llm.words import word_hashes
-from reelmine.session import new_run_dir
 
 MARGINS = ("source", "lang", "topic")
 # Values of a margin that are balanced one by one; all rarer ones share a place.
@@ -163,13 +163,12 @@ def sample_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = No
     return joined.where(draw < F.col("probability")).select(*docs.columns, "probability")
 
 
-def saved_measures(docs: DataFrame, path: str) -> DataFrame:
-    """doc_id, source, lang, topic and n_words of every document, saved at ``path`` so that texts are read once."""
-    with_topics(docs, train_topics(docs)).select("doc_id", *MARGINS, "n_words").write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+def measured(docs: DataFrame) -> DataFrame:
+    """doc_id, source, lang, topic and n_words of every document, saved so that texts are read once."""
+    return saved(with_topics(docs, train_topics(docs)).select("doc_id", *MARGINS, "n_words"), "measures")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents sampled so that no source, language or topic dominates, with their sampling probability."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return sample_mix(saved_measures(docs, new_run_dir(spark, "document_mix")))
+    return sample_mix(measured(docs))

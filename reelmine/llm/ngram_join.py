@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmine.llm.components import connected_components
+from reelmine.llm.saved import saved
 from reelmine.llm.words import word_hashes
 from reelmine.operators.joins import lookup_join
-from reelmine.session import new_run_dir
 
 # Texts of a family that one task compares at once, in two blocks of half as many.
 BLOCK = 700
@@ -227,9 +227,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> Data
         .withColumn("other", other)
         .select("doc_id", F.col("node").alias("set_id"), "root", F.when(F.col("blocks") <= 2, 0).otherwise(F.least("own", "other")).alias("a"), F.when(F.col("blocks") <= 2, 0).otherwise(F.greatest("own", "other")).alias("b"))
     )
-    path = new_run_dir(docs.sparkSession, "families")
-    members.write.parquet(path)
-    members = docs.sparkSession.read.parquet(path)
+    members = saved(members, "families")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for g in whole_groups(batches, ["root", "a", "b"]):
@@ -250,12 +248,8 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     links lead to, the document's own if there are none. Null, empty and
     blank texts have no n-grams and no links. Ids must not be null.
     """
-    spark = docs.sparkSession
-    path = new_run_dir(spark, "ngram_join")
-    measured_sets(docs, n, percent).write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
-    similar_sets(docs, sets, n, percent).write.parquet(f"{path}/links")
-    roots = connected_components(spark.read.parquet(f"{path}/links"))
+    sets = saved(measured_sets(docs, n, percent), "ngram_sets")
+    roots = connected_components(saved(similar_sets(docs, sets, n, percent), "ngram_links"))
     first = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     grouped = first.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = grouped.groupBy("root").agg(F.min("first").alias("component_id"))

@@ -13,6 +13,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmine.llm.saved import saved
+from reelmine.operators.joins import lookup_join
+
 HASH_BITS = 63
 
 
@@ -46,14 +49,15 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", size: Co
     middle = math.ceil(math.log2(max(total / max_bytes, 1)))
     low, high = max(middle - 3, 0), min(middle + 6, HASH_BITS - 1)
     cells = rows.groupBy(prefix(F.col("code"), high).alias("cell")).agg(F.sum("bytes").alias("bytes"))
-    depths = fitting_depths(cells, low, high, max_bytes)
-    placed = docs.withColumns({"_code": code, "_cell": prefix(code, high)}).join(depths.withColumnsRenamed({"cell": "_cell", "depth": "_depth"}), "_cell")
+    depths = saved(fitting_depths(cells, low, high, max_bytes), "shard_depths")
+    coded = docs.withColumns({"_code": code, "_cell": prefix(code, high)})
+    placed = lookup_join(coded, depths.withColumnsRenamed({"cell": "_cell", "depth": "_depth"}), "_cell")
     crowded = depths.where("depth is null").select("cell")
     if not crowded.isEmpty():
         # Few documents share such a cell, but they are large: look at each one's own bits.
         single = rows.join(crowded, prefix(F.col("code"), high) == F.col("cell"), "left_semi").groupBy(F.col("code").alias("cell")).agg(F.sum("bytes").alias("bytes"))
         deeper = fitting_depths(single, high + 1, HASH_BITS, max_bytes).select(F.col("cell").alias("_code"), F.coalesce("depth", F.lit(HASH_BITS)).alias("_deeper"))
-        placed = placed.join(deeper, "_code", "left").withColumn("_depth", F.coalesce("_depth", "_deeper"))
+        placed = lookup_join(placed, saved(deeper, "shard_depths"), "_code", "left").withColumn("_depth", F.coalesce("_depth", "_deeper"))
     bits = F.lpad(F.conv(prefix(F.col("_code"), F.col("_depth")).cast("string"), 10, 2), F.col("_depth"), F.lit("0"))
     return placed.select(*(docs[c] for c in docs.columns), F.when(F.col("_depth") == 0, "").otherwise(bits).alias("shard"))
 
