@@ -123,47 +123,50 @@ def frequent_items(baskets: DataFrame, min_support: int = 2, count: str = "baske
     return item_support(baskets, count).filter(F.col("support") >= s)
 
 
+# Column that tells baskets apart while their items are spread over rows.
+ROW = "_row"
+
+
+def numbered(baskets: DataFrame) -> DataFrame:
+    """Baskets with a number per row, so that two baskets with equal keys stay apart."""
+    return baskets if ROW in baskets.columns else baskets.withColumn(ROW, F.monotonically_increasing_id())
+
+
 def prune_baskets(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
     """Keep each basket's items found in ``frequent`` as a sorted distinct set.
 
     Items are sorted by their natural order (text order for string items, so
-    ``"1196"`` precedes ``"260"``). Baskets left empty give no row. The
+    ``"1196"`` precedes ``"260"``). Baskets left empty give no row; baskets
+    with equal keys stay separate rows. The
     frequent items are broadcast when their checked size allows, so a hot
     item does not pile up in one join task.
     """
     keys = basket_keys(baskets)
-    exploded = baskets.select(*keys, F.explode(F.array_distinct("items")).alias("item"))
+    exploded = numbered(baskets).select(*keys, ROW, F.explode(F.array_distinct("items")).alias("item"))
     kept = lookup_join(exploded, frequent.select("item"), "item", "left_semi")
-    return kept.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return kept.groupBy(*keys, ROW).agg(F.sort_array(F.collect_list("item")).alias("items")).drop(ROW)
 
 
-# Baskets with more items than this have their per-position rows spread over
-# tasks before pairs are formed (a basket of m items yields m(m-1)/2 pairs).
-SPREAD_ABOVE = 512
+# Basket positions whose pairs one row produces.
+CHUNK = 64
 
 
-def position_tails(
-    baskets: DataFrame, items: str = "items", spread_above: int = SPREAD_ABOVE, keep: list[str] | None = None
-) -> DataFrame:
+def position_tails(baskets: DataFrame, items: str = "items", keep: list[str] | None = None) -> DataFrame:
     """(keep..., i, item_a, tail): each basket position with the items after it.
 
-    Rows of baskets larger than ``spread_above`` are redistributed by
-    (basket, position) before the tail is exploded, so the quadratic pair
-    work of one large basket is shared by many tasks instead of one; smaller
-    baskets are not shuffled. The redistribution uses an explicit partition
-    count (the cluster's default parallelism), which adaptive execution does
-    not coalesce back into a few partitions.
+    A basket of m items yields m(m-1)/2 pairs, so baskets are cut into chunks
+    of positions and the chunks are dealt over all partitions first: the pairs
+    of a very large basket are built by many tasks. The partition count is
+    explicit, so that adaptive execution does not merge the chunks again.
     """
-    keys = [c for c in baskets.columns if c != items]
     keep = keep or []
-
-    def tails(df: DataFrame) -> DataFrame:
-        return df.select(*keys, F.posexplode(items).alias("i", "item_a"), items).select(
-            *keys, "i", "item_a", F.slice(items, F.col("i") + 2, F.greatest(F.size(items), F.lit(1))).alias("tail")
-        )
-
-    size = F.size(items)
-    small = tails(baskets.filter(size <= spread_above))
-    spread = baskets.sparkSession.sparkContext.defaultParallelism
-    large = tails(baskets.filter(size > spread_above)).repartition(spread, *keys, "i")
-    return small.unionByName(large).select(*keep, "i", "item_a", "tail")
+    spread = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = F.greatest(F.size(items), F.lit(1))
+    chunks = (
+        numbered(baskets.filter(F.size(items) > 0))
+        .select(*dict.fromkeys([*keep, ROW]), items, F.explode(F.sequence(F.lit(0), F.size(items) - 1, F.lit(CHUNK))).alias("start"))
+        .withColumn(items, F.slice(items, F.col("start") + 1, n))
+        .repartition(spread, ROW, "start")
+    )
+    positions = chunks.select(*keep, "start", items, F.posexplode(F.slice(items, 1, CHUNK)).alias("j", "item_a"))
+    return positions.select(*keep, (F.col("start") + F.col("j")).alias("i"), "item_a", F.slice(items, F.col("j") + 2, n).alias("tail"))

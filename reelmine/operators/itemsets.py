@@ -1,6 +1,6 @@
-"""Frequent itemsets: level-wise mining, FP-growth, candidates and containment.
+"""Frequent itemsets: level-wise mining, candidates and containment.
 
-Bounded mining works level by level over baskets cut to their frequent
+Mining works level by level over baskets cut to their frequent
 items and sorted. Level 1 counts items; level 2 counts the pairs of each
 basket (every position with the items after it); level 3 extends each
 frequent pair found in a basket by the items after it; from level 4 on,
@@ -16,19 +16,16 @@ read back: the lineage of each level is cut, an executor lost during level n
 recomputes at most level n, and a stopped job restarts after its last
 committed level. A level counts as committed once its commit marker exists;
 a half-written attempt has no marker and is never read.
-
-Unbounded mining uses Spark ML's parallel FP-growth instead.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine.operators.baskets import frequent_items, min_support_of, position_tails, prune_baskets
+from reelmine.operators.baskets import ROW, frequent_items, min_support_of, numbered, position_tails, prune_baskets
 from reelmine.operators.joins import fits_broadcast, lookup_join
 from reelmine.session import new_run_dir
 from reelmine.sources import fs
@@ -37,8 +34,7 @@ ITEMSET_COLUMNS = ("size", "itemset", "support")
 
 
 def _tails(pruned: DataFrame) -> DataFrame:
-    """(item_a, tail) rows: each basket item with the sorted items after it;
-    large baskets are spread over tasks (see :func:`position_tails`)."""
+    """(item_a, tail) rows: each basket item with the sorted items after it."""
     return position_tails(pruned).select("item_a", "tail")
 
 
@@ -60,9 +56,10 @@ class LevelStore:
     """Committed levels of one mining run below ``state_dir``.
 
     Level n lives in ``level_<n>/<attempt>/itemsets`` (plus ``frontier`` when
-    a further level will extend it); the folder ``commit_<n>`` names the
-    attempt that finished. Nothing is deleted: a new attempt always writes to
-    a new folder.
+    a further level will extend it). A finished folder ``commit_<n>/<try>``
+    names the attempt that counts and the settings it was mined with. Nothing
+    is deleted: a new attempt always writes to new folders, so a stop during
+    any write leaves nothing in the way.
 
     Saved itemsets carry a ``set_id`` unique within their level (level 1's
     ids double as the item codes). Frontier rows are ``(set_id, rest)``: a
@@ -70,20 +67,26 @@ class LevelStore:
     items after the itemset's last one.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, state_dir: str, settings: str):
         self.spark = spark
         self.root = state_dir.rstrip("/")
+        self.settings = settings
         self._attempts: dict[int, str] = {}
 
-    def _commit(self, n: int) -> str:
-        return f"{self.root}/commit_{n}"
-
     def committed(self, n: int) -> str | None:
-        """The attempt folder of committed level ``n``, or None."""
+        """The attempt folder of committed level ``n``, or None.
+
+        Raises ``ValueError`` if the level was mined with other settings.
+        """
         if n not in self._attempts:
-            if not fs.completed(self.spark, self._commit(n)):
+            tries = [f"{self.root}/commit_{n}/{t}" for t in fs.list_dirs(self.spark, f"{self.root}/commit_{n}")]
+            done = [t for t in tries if fs.completed(self.spark, t)]
+            if not done:
                 return None
-            self._attempts[n] = self.spark.read.text(self._commit(n)).first()[0]
+            attempt, settings = self.spark.read.parquet(done[0]).select("attempt", "settings").first()
+            if settings != self.settings:
+                raise ValueError(f"{self.root} holds levels mined with {settings}, not {self.settings}")
+            self._attempts[n] = attempt
         return self._attempts[n]
 
     def last_committed(self) -> int:
@@ -111,9 +114,8 @@ class LevelStore:
         if frontier_of is not None:
             saved = self.spark.read.parquet(f"{attempt}/itemsets")
             frontier_of(saved).write.mode("errorifexists").parquet(f"{attempt}/frontier")
-        self.spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.mode(
-            "errorifexists"
-        ).text(self._commit(n))
+        commit = self.spark.createDataFrame([(attempt, self.settings)], "attempt string, settings string")
+        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commit_{n}/{uuid.uuid4().hex}")
         self._attempts[n] = attempt
 
 
@@ -130,12 +132,11 @@ def coded_baskets(baskets: DataFrame, codes: DataFrame, small: bool) -> DataFram
 
     Codes (longs) hash and compare faster than the item text in the pair and
     candidate counts; sorting by the text keeps each itemset's canonical
-    order.
+    order. The result has one row per basket, with its number as the only key.
     """
-    keys = [c for c in baskets.columns if c != "items"]
-    exploded = baskets.select(*keys, F.explode(F.array_distinct("items")).alias("item"))
+    exploded = numbered(baskets).select(ROW, F.explode(F.array_distinct("items")).alias("item"))
     kept = lookup_join(exploded, codes, "item", checked=small)
-    return kept.groupBy(*keys).agg(
+    return kept.groupBy(ROW).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("item", "code"))), lambda x: x["code"]).alias("items")
     )
 
@@ -163,17 +164,16 @@ def _pairs_level(coded: DataFrame, codes: DataFrame, s: int, small: bool) -> Dat
 def _pair_frontier(coded: DataFrame, pairs: DataFrame) -> DataFrame:
     """(set_id, rest) rows of level 2, derived from the baskets when needed.
 
-    Each basket position pairs with each later item; rows whose pair is
-    frequent keep the items after the pair. These rows are about as large as
-    the level-3 candidates, so they are rebuilt in the counting pipeline
-    instead of being written.
+    For each basket position the later items that form a frequent pair with it
+    are gathered; a larger frequent itemset that starts there can hold no
+    others. Each of them stands for its pair, and those after it are its rest.
     """
-    rows = _tails(coded).select(F.col("item_a").alias("parent"), F.posexplode("tail").alias("j", "item"), "tail")
-    rows = rows.select(
-        "parent", "item", F.slice("tail", F.col("j") + 2, F.greatest(F.size("tail"), F.lit(1))).alias("rest")
+    rows = position_tails(coded, keep=[ROW]).select(ROW, "i", F.col("item_a").alias("parent"), F.posexplode("tail").alias("j", "item"))
+    partners = rows.join(_lookup(pairs.select("parent", "item", "set_id")), ["parent", "item"])
+    lists = partners.groupBy(ROW, "i").agg(F.sort_array(F.collect_list(F.struct("j", "item", "set_id"))).alias("p"))
+    return lists.select(F.posexplode("p").alias("k", "own"), "p").select(
+        "own.set_id", F.slice("p.item", F.col("k") + 2, F.size("p")).alias("rest")
     ).filter(F.size("rest") > 0)
-    keys = _lookup(pairs.select("parent", "item", "set_id"))
-    return rows.join(keys, ["parent", "item"]).select("set_id", "rest")
 
 
 def _next_level(
@@ -234,13 +234,14 @@ def mine_levels(
     level will read them. Mining stops at the first empty level.
     Levels already committed under ``state_dir`` are reused, so calling this
     again with the same arguments after a stop continues where the last run
-    ended. Returns size, itemset (sorted), support.
+    ended; levels mined with another support or counting are refused, and
+    larger itemsets than asked for are left out. Returns size, itemset (sorted), support.
     """
     s = min_support_of(min_support)
     k = None if max_size is None else max(1, int(max_size))
-    store = LevelStore(baskets.sparkSession, state_dir)
     if count not in ("baskets", "occurrences"):
         raise ValueError("count must be 'baskets' or 'occurrences'")
+    store = LevelStore(baskets.sparkSession, state_dir, f"support {s} by {count}")
 
     def more_after(n: int) -> bool:
         return k is None or n < k
@@ -276,7 +277,7 @@ def mine_levels(
         n += 1
 
     out = store.itemsets(1).select(*ITEMSET_COLUMNS)
-    for i in range(2, n + 1):
+    for i in range(2, (n if k is None else min(n, k)) + 1):
         out = out.unionByName(store.itemsets(i).select(*ITEMSET_COLUMNS))
     return out
 
@@ -290,67 +291,14 @@ def frequent_itemsets(
 ) -> DataFrame:
     """Itemsets of 1..``max_size`` items (any size if None) with support >= s.
 
-    Bounded sizes are mined level by level with durable levels under
-    ``state_dir`` (a new folder below the shared work folder by default);
-    unbounded mining uses FP-growth (see :func:`mine_all`).
+    Sizes are mined level by level with durable levels under ``state_dir`` (a
+    new folder below the shared work folder by default).
     """
-    if max_size is None and count == "baskets":
-        return mine_all(baskets, min_support)
     if state_dir is None:
         state_dir = new_run_dir(baskets.sparkSession, "frequent_itemsets_state")
     return mine_levels(baskets, min_support, max_size, state_dir, count)
 
 
-# Unbounded mining refuses inputs where s baskets share more items than this:
-# every subset of the shared items is frequent, 2^40 itemsets and more.
-MAX_SHARED_ITEMS = 40
-
-
-def shared_by_largest(baskets: DataFrame, s: int) -> int:
-    """Items common to the ``s`` largest baskets: a lower bound on the size of
-    the largest frequent itemset. Runs as a top-``s`` query in Spark."""
-    top = baskets.orderBy(F.size("items").desc()).limit(s).select(F.explode("items").alias("item"))
-    return top.groupBy("item").count().filter(F.col("count") >= s).count()
-
-
-def mine_all(baskets: DataFrame, min_support: int = 3, num_partitions: int | None = None) -> DataFrame:
-    """Every itemset, of any size, held by at least ``min_support`` baskets.
-
-    Uses Spark's parallel FP-growth, which grows patterns in conditional
-    trees per item group instead of listing candidates level by level, so
-    deep itemsets cost no extra passes over the baskets. Its support is a
-    fraction rounded up to a count, so ``(s - 0.5) / n`` yields exactly the
-    count threshold ``s``; baskets are cut to distinct, non-null items as it
-    requires. Returns size, itemset (sorted), support.
-
-    When the ``s`` largest baskets share more than :data:`MAX_SHARED_ITEMS`
-    items the result cannot be listed (every subset of the shared items is
-    frequent) and a ``ValueError`` says so before any mining starts.
-    """
-    s = min_support_of(min_support)
-    clean = baskets.select(F.array_distinct(F.filter("items", lambda x: x.isNotNull())).alias("items"))
-    shared = shared_by_largest(clean, s)
-    if shared > MAX_SHARED_ITEMS:
-        raise ValueError(
-            f"the {s} largest baskets share {shared} items, so there are at least 2^{shared} - 1 "
-            "frequent itemsets; bound the itemset size (frequent_itemsets with max_size) instead"
-        )
-    n = clean.count()
-    if n == 0:
-        return clean.select(
-            F.lit(0).cast("int").alias("size"), F.col("items").alias("itemset"), F.lit(0).cast("bigint").alias("support")
-        ).limit(0)
-    fp = FPGrowth(itemsCol="items", minSupport=(s - 0.5) / n, minConfidence=1.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
-    found = fp.fit(clean).freqItemsets
-    return found.select(
-        F.size("items").cast("int").alias("size"),
-        F.sort_array("items").alias("itemset"),
-        F.col("freq").cast("bigint").alias("support"),
-    )
-
-
 def pair_counts(pruned: DataFrame, min_support: int) -> DataFrame:
     """(item_a, item_b, support) with item_a < item_b, from sorted pruned baskets.
 
@@ -367,14 +315,15 @@ def pair_counts(pruned: DataFrame, min_support: int) -> DataFrame:
     )
 
 
-def frequent_pairs(baskets: DataFrame, min_support: int = 2) -> DataFrame:
+def frequent_pairs(baskets: DataFrame, min_support: int = 2, frequent: DataFrame | None = None) -> DataFrame:
     """Unordered pairs (item_a < item_b) held together by >= s baskets.
 
     Baskets are first cut to their frequent items, since a pair can only be
-    frequent if both its items are.
+    frequent if both its items are. ``frequent`` may pass those items from a
+    saved table, so that the baskets are not counted again.
     """
     s = min_support_of(min_support)
-    return pair_counts(prune_baskets(baskets, frequent_items(baskets, s)), s)
+    return pair_counts(prune_baskets(baskets, frequent_items(baskets, s) if frequent is None else frequent), s)
 
 
 def leave_one_out(itemset: str = "itemset"):
@@ -459,10 +408,16 @@ def containing_baskets(memberships: DataFrame, itemsets: DataFrame, key: str = "
     )
 
 
-def basket_memberships(baskets: DataFrame) -> DataFrame:
-    """Distinct (basket key..., item) rows of array baskets."""
-    keys = [c for c in baskets.columns if c != "items"]
-    return baskets.select(*keys, F.explode(F.array_distinct("items")).alias("item")).filter(F.col("item").isNotNull())
+def basket_memberships(baskets: DataFrame, path: str | None = None) -> DataFrame:
+    """(basket number, item) rows, one per distinct item of each array basket.
+
+    Baskets are numbered by row, so equal keys don't merge them. The rows are
+    written to a new folder and read back: every use sees the same numbers.
+    """
+    rows = numbered(baskets).select(ROW, F.explode(F.array_distinct("items")).alias("item")).filter(F.col("item").isNotNull())
+    path = path or new_run_dir(baskets.sparkSession, "basket_memberships")
+    rows.write.mode("errorifexists").parquet(path)
+    return baskets.sparkSession.read.parquet(path)
 
 
 def itemset_support(sets: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -36,6 +36,12 @@ def rating_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return bk.as_baskets(bk.user_baskets(tb.ratings(spark, data_dir, "user_id", "movie_id")))
 
 
+def _saved_items(baskets: DataFrame, job: str, min_support: int, count: str = "baskets", path: str | None = None) -> DataFrame:
+    """Frequent items (item, support, code), written first: the size check and the job read the saved table."""
+    items = bk.frequent_items(baskets, min_support, count).withColumn("code", F.monotonically_increasing_id())
+    return saved_table(baskets.sparkSession, items, job, path)
+
+
 # ---------------------------------------------------------------- baskets
 
 
@@ -115,7 +121,7 @@ FROM (SELECT len(list_distinct(items)) AS n FROM ({SQL_BASKETS})) GROUP BY n
 def prune_baskets(spark: SparkSession, data_dir: str, min_support: int = 2) -> DataFrame:
     """Each basket cut to its frequent items, as a sorted distinct set."""
     b = line_baskets(spark, data_dir)
-    return bk.prune_baskets(b, bk.frequent_items(b, min_support)).select("line_id", "basket_id", "items")
+    return bk.prune_baskets(b, _saved_items(b, "prune_baskets", min_support)).select("line_id", "basket_id", "items")
 
 
 _FREQUENT_CTE = f"""
@@ -154,7 +160,8 @@ FROM (SELECT unnest(items) AS item FROM ({SQL_BASKETS})) GROUP BY item HAVING co
 
 def frequent_pairs(spark: SparkSession, data_dir: str, min_support: int = 2) -> DataFrame:
     """Unordered item pairs held together by at least ``min_support`` baskets."""
-    return its.frequent_pairs(_mining_baskets(spark, data_dir), min_support)
+    b = _mining_baskets(spark, data_dir)
+    return its.frequent_pairs(b, min_support, _saved_items(b, "frequent_pairs", min_support))
 
 
 FREQUENT_PAIRS_SQL = _FREQUENT_CTE + "SELECT item_a, item_b, support FROM pairs"
@@ -197,21 +204,19 @@ def frequent_itemsets_resume(
     """Level-wise mining that continues from the levels saved in ``state_dir``.
 
     Run it again with the same ``state_dir`` after a stop: committed levels
-    are kept and mining goes on from the next one. Without ``state_dir`` a
-    new state folder is used.
+    are kept and mining goes on from the next one. Without ``state_dir`` the
+    first level is mined and saved by itself, as by a run that stopped there,
+    and a second run continues from it.
     """
+    if state_dir is None:
+        state_dir = new_run_dir(spark, "frequent_itemsets_state")
+        its.mine_levels(_mining_baskets(spark, data_dir), min_support, 1, state_dir)
     return _mine(_mining_baskets(spark, data_dir), "frequent_itemsets_resume", min_support, max_size, state_dir)
 
 
 FREQUENT_ITEMSETS_RESUME_SQL = FREQUENT_ITEMSETS_SQL
 
 
-def all_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: int = 3) -> DataFrame:
-    """Every frequent itemset of any size, mined with parallel FP-growth and saved."""
-    found = its.mine_all(_mining_baskets(spark, data_dir), min_support)
-    return saved_table(spark, found, "all_frequent_itemsets")
-
-
 def write_itemset_levels(
     spark: SparkSession, data_dir: str, min_support: int = 2, max_size: int = 3
 ) -> DataFrame:
@@ -326,11 +331,7 @@ def association_rules(spark: SparkSession, data_dir: str, min_support: int = 2)
     """
     run = new_run_dir(spark, "association_rules")
     baskets = _mining_baskets(spark, data_dir)
-    items = saved_table(
-        spark,
-        bk.frequent_items(baskets, min_support).withColumn("code", F.monotonically_increasing_id()),
-        path=f"{run}/frequent_items",
-    )
+    items = _saved_items(baskets, "association_rules", min_support, path=f"{run}/frequent_items")
     rules = saved_table(spark, ru.association_rules(baskets, min_support, supports=items), path=f"{run}/rules")
     write_lines(rules, f"{run}/rule_lines", _rule_line())
     return rules
@@ -356,7 +357,9 @@ JOIN f ON f.item = r.antecedent
 
 def association_rules_by_occurrence(spark: SparkSession, data_dir: str, min_support: int = 2) -> DataFrame:
     """Pair rules whose antecedent support counts occurrences within baskets."""
-    return ru.association_rules(_mining_baskets(spark, data_dir), min_support, count="occurrences")
+    b = _mining_baskets(spark, data_dir)
+    items = _saved_items(b, "association_rules_by_occurrence", min_support, "occurrences")
+    return ru.association_rules(b, min_support, "occurrences", items)
 
 
 ASSOCIATION_RULES_BY_OCCURRENCE_SQL = _FREQUENT_CTE + f"""
@@ -370,7 +373,8 @@ JOIN occ ON occ.item = r.antecedent
 
 def association_rules_from_ratings(spark: SparkSession, data_dir: str, min_support: int = 2) -> DataFrame:
     """Single-movie rules of per-user baskets, from ratings to rules."""
-    return ru.association_rules(rating_baskets(spark, data_dir), min_support)
+    b = rating_baskets(spark, data_dir)
+    return ru.association_rules(b, min_support, supports=_saved_items(b, "association_rules_from_ratings", min_support))
 
 
 ASSOCIATION_RULES_FROM_RATINGS_SQL = _RATING_FREQUENT_CTE + """
@@ -383,7 +387,8 @@ JOIN f ON f.item = r.antecedent
 
 def export_rule_lines(spark: SparkSession, data_dir: str, min_support: int = 2) -> DataFrame:
     """Rules of the basket lines written as ``a->b,confidence`` lines in key order."""
-    rules = ru.association_rules(_mining_baskets(spark, data_dir), min_support)
+    b = _mining_baskets(spark, data_dir)
+    rules = ru.association_rules(b, min_support, supports=_saved_items(b, "export_rule_lines", min_support))
     lines = rules.select(
         _rule_line().alias("line"),
         utf16_key(F.concat_ws("_", "antecedent", "consequent")).alias("_key"),
@@ -426,7 +431,7 @@ SELECT movie_id, other_id, n_users, rank FROM r WHERE rank <= 10
 def recommend_from_rules(spark: SparkSession, data_dir: str, min_support: int = 2, n: int = 10) -> DataFrame:
     """Up to ``n`` unrated movies per user, suggested by rules from rated movies."""
     ratings = tb.ratings(spark, data_dir, "user_id", "movie_id")
-    rules = ru.association_rules(bk.as_baskets(bk.user_baskets(ratings)), min_support)
+    rules = saved_table(spark, association_rules_from_ratings(spark, data_dir, min_support), "recommend_from_rules")
     user_movies = ratings.filter(F.col("movie_id").isNotNull()).select("user_id", "movie_id").distinct()
     return ru.recommend_from_rules(user_movies, rules, n)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelmine.operators import baskets as bk
 from reelmine.operators import itemsets as its
 from reelmine.operators import rules as ru
+from reelmine.sources.text import read_baskets
 from tests.helpers import rows
 
 BASKETS = [("1", ["1", "2", "4"]), ("3", ["1", "2", "3", "4"]), ("2", ["1", "5", "6"])]
@@ -142,36 +143,57 @@ def test_containing_baskets_generic(spark):
     assert got == [(1, 2, 2), (2, 2, 2), (3, 1, 0), (4, 1, 3)]
 
 
-def test_unbounded_mining_equals_level_wise(spark, tmp_out):
-    # Seeded random baskets (made up for the test) with a repeated item.
-    rnd = random.Random(11)
-    data = [(str(i), [str(rnd.randrange(10)) for _ in range(rnd.randrange(0, 9))]) for i in range(80)]
-    data.append(("x", ["1", "1", "2"]))
-    b = _baskets(spark, data)
-    level_wise = rows(its.mine_levels(b, 3, None, _state(tmp_out)))
-    assert rows(its.mine_all(b, 3)) == level_wise
-    assert rows(its.mine_all(b, 0)) == rows(its.mine_levels(b, 1, None, _state(tmp_out, "all")))
+def test_large_baskets_are_paired_in_chunks(spark):
+    big = [f"{i:03}" for i in range(150)]
+    b = spark.createDataFrame([(1, big), (2, ["a", "b"]), (3, []), (4, ["a"])], "line_id bigint, items array<string>")
+    got = rows(bk.position_tails(b, keep=["line_id"]))
+    want = [(k, i, x, items[i + 1 :]) for k, items in ((1, big), (2, ["a", "b"]), (4, ["a"])) for i, x in enumerate(items)]
+    assert got == want
 
 
-def test_large_baskets_are_spread_without_changing_pairs(spark):
-    b = spark.createDataFrame([(1, ["a", "b", "c", "d"]), (2, ["a", "b"]), (3, [])], "line_id bigint, items array<string>")
-    spread = bk.position_tails(b, spread_above=2, keep=["line_id"])
-    plain = bk.position_tails(b, spread_above=100, keep=["line_id"])
-    assert rows(spread) == rows(plain)
-    assert "Exchange" in spread._jdf.queryExecution().executedPlan().toString()
+def test_baskets_with_equal_ids_stay_apart(spark, tmp_path, tmp_out):
+    (tmp_path / "baskets.csv").write_text("1,a,b\n1,a,c\n")
+    b = read_baskets(spark, str(tmp_path / "baskets.csv"))
+    assert rows(its.frequent_pairs(b, 1)) == [("a", "b", 1), ("a", "c", 1)]
+    assert rows(ru.association_rules(b, 1)) == [("a", "b", 1, 0.5), ("a", "c", 1, 0.5), ("b", "a", 1, 1.0), ("c", "a", 1, 1.0)]
+    assert [r for r in rows(its.mine_levels(b, 1, 3, _state(tmp_out))) if r[0] > 1] == [(2, ["a", "b"], 1), (2, ["a", "c"], 1)]
+    sets = spark.createDataFrame([(1, ["b", "c"]), (2, ["a"])], "set_id int, itemset array<string>")
+    assert rows(its.containing_baskets(its.basket_memberships(b), sets)) == [(1, 2, 0), (2, 1, 2)]
 
 
-def test_frequent_itemsets_operator(spark):
+def test_mining_reuses_saved_levels(spark, tmp_out):
     b = _baskets(spark)
-    assert rows(its.frequent_itemsets(b, 2, 4)) == rows(its.frequent_itemsets(b, 2, None))
+    state = _state(tmp_out)
+    first = rows(its.mine_levels(b, 2, 1, state))
+    # A second run without any baskets still has the saved level, and only that.
+    assert rows(its.mine_levels(b.limit(0), 2, 3, state)) == first
+
+
+def test_saved_levels_keep_to_their_settings(spark, tmp_out):
+    b = _baskets(spark)
+    state = _state(tmp_out)
+    whole = rows(its.mine_levels(b, 2, 3, state))
+    assert rows(its.mine_levels(b, 2, 1, state)) == [r for r in whole if r[0] == 1]
+    with pytest.raises(ValueError, match="support 2"):
+        its.mine_levels(b, 1, 3, state)
 
 
-def test_unbounded_mining_refuses_combinatorial_output(spark):
-    big = [str(i) for i in range(60)]
-    b = _baskets(spark, [("1", big), ("2", big + ["x"]), ("3", big), ("4", ["y"])])
-    with pytest.raises(ValueError, match="2\\^60"):
-        its.mine_all(b, 3)
-    assert its.mine_all(b, 4).count() == 0
+@pytest.mark.parametrize("stopped", ["itemsets", "commit"])
+def test_mining_resumes_after_a_stop_during_a_write(spark, tmp_out, stopped):
+    b = _baskets(spark)
+    whole = rows(its.mine_levels(b, 2, 3, _state(tmp_out, "whole")))
+    state = _state(tmp_out)
+    its.mine_levels(b, 2, 1, state)
+    # What a stop leaves of the second level: a folder without its success marker.
+    left = f"{state}/level_2/stopped/itemsets" if stopped == "itemsets" else f"{state}/commit_2/stopped"
+    os.makedirs(left)
+    open(f"{left}/part-00000.parquet", "w").close()
+    assert rows(its.mine_levels(b, 2, 3, state)) == whole
+
+
+def test_frequent_itemsets_operator(spark):
+    b = _baskets(spark)
+    assert rows(its.frequent_itemsets(b, 2, 4)) == rows(its.frequent_itemsets(b, 2, None))
 
 
 def test_recommendations_match_brute_force(spark):
