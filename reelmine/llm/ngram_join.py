@@ -158,9 +158,11 @@ def measured_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def plausible(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links between sets with equal ``key`` whose counts don't rule out the wanted similarity.
+    """Sets with equal ``key`` whose counts don't rule out the wanted similarity, each linked to one of them.
 
-    Sets differ in at least as many n-grams as their counts do in all.
+    Sets differ in at least as many n-grams as their counts do in all. Sets
+    that such pairs connect are all linked to the first of them, so there is
+    at most one link for each row.
     """
     key, ids, size = (rows[c].to_numpy() for c in ("key", "set_id", "n_shingles"))
     counts = np.frombuffer(b"".join(rows["counts"]), np.uint8).reshape(-1, STRETCHES).astype(np.int16)
@@ -179,7 +181,15 @@ def plausible(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
         group = group[near(np.full(len(group), i), group)]
         links.append(np.stack([np.full(len(group), i), group]))
     a, b = np.concatenate(links, axis=1)
-    return pd.DataFrame({"node": ids[a], "near": ids[b]})[ids[a] != ids[b]].drop_duplicates()
+    root = every
+    while True:
+        low = root.copy()
+        np.minimum.at(low, a, root[b])
+        np.minimum.at(low, b, root[a])
+        low = low[low]
+        if (low == root).all():
+            return pd.DataFrame({"node": ids, "near": ids[root]})[ids != ids[root]].drop_duplicates()
+        root = low
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
