@@ -1,7 +1,7 @@
 """Sketch-based and sampled summaries with stated error bounds.
 
-Each summary keeps a small, mergeable state per group (HyperLogLog++
-registers, quantile summaries, counts), so partial aggregation shrinks the
+Each summary keeps a small, mergeable state per group (HyperLogLog
+registers, counts), so partial aggregation shrinks the
 shuffle to a few bytes per group and partition whatever the input size.
 """
 
@@ -9,55 +9,30 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmine.operators.baskets import as_baskets, frequent_items, position_tails, prune_baskets, user_baskets
-from reelmine.operators.joins import lookup_join
-from reelmine.operators.trends import explode_genres, with_period
+from reelmine.operators.trends import genre_occurrences, with_period
 
 
-def _genre_rows(ratings: DataFrame, genres: DataFrame, *cols: str) -> DataFrame:
-    """(genre, period, cols...) for each rating row and genre occurrence."""
-    r = with_period(ratings.select("movie_id", *cols, "rated_epoch")).filter(
-        F.col("movie_id").isNotNull() & F.col("period").isNotNull()
-    )
-    g = explode_genres(genres).filter(F.col("genre").isNotNull())
-    return lookup_join(r, g, "movie_id").select("genre", "period", *cols)
-
-
-def approx_distinct_raters(
-    ratings: DataFrame,
-    genres: DataFrame,
-    rsd: float = 0.01,
-    exact_below: int = 200,
-    work_dir: str | None = None,
-) -> DataFrame:
-    """Distinct raters per (genre, period): HyperLogLog++ with exact small cells.
+def approx_distinct_raters(ratings: DataFrame, genres: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct raters per (genre, period) from mergeable HyperLogLog sketches.
 
-    ``rsd`` is the sketch's relative standard deviation. Cells whose estimate
-    is below ``exact_below`` are recounted exactly, so small counts carry no
-    error; the recount reads only the rows of those small cells. With
-    ``work_dir`` the estimates are written there first, so the second pass
-    reads them instead of recomputing the sketches.
+    Users are sketched once per (movie, period), before the genre join, and
+    the sketches of a genre's movies are merged: no rating row is copied per
+    genre. With 2^14 registers the relative standard error is below 1%, and
+    small sketches keep the users' hashes themselves, so they count exactly.
     """
     r = with_period(ratings.select("user_id", "movie_id", "rated_epoch")).filter(
         F.col("movie_id").isNotNull() & F.col("period").isNotNull()
     )
-    g = explode_genres(genres).filter(F.col("genre").isNotNull()).distinct()
-    rows = lookup_join(r.select("movie_id", "period", "user_id"), g, "movie_id").select("genre", "period", "user_id")
-    est = rows.groupBy("genre", "period").agg(F.approx_count_distinct("user_id", rsd).alias("est"))
-    if work_dir is not None:
-        est.write.mode("errorifexists").parquet(work_dir)
-        est = ratings.sparkSession.read.parquet(work_dir)
-    small = est.filter(F.col("est") < exact_below).select("genre", "period")
-    exact = (
-        lookup_join(rows, small, ["genre", "period"], "left_semi")
+    users = r.groupBy("movie_id", "period").agg(F.hll_sketch_agg("user_id", F.lit(lg_k)).alias("users"))
+    labels = genre_occurrences(genres).select("movie_id", "genre")
+    return (
+        users.join(labels, "movie_id")
         .groupBy("genre", "period")
-        .agg(F.count_distinct("user_id").alias("exact"))
-    )
-    return est.join(exact, ["genre", "period"], "left").select(
-        "genre", "period", F.coalesce("exact", "est").cast("bigint").alias("n_users")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).cast("bigint").alias("n_users"))
     )
 
 
@@ -75,17 +50,17 @@ def heavy_hitters(ratings: DataFrame, phi: float = 0.01) -> DataFrame:
     return counts.filter(F.col("est_ratings") >= total * phi).select("movie_id", "est_ratings")
 
 
-def approx_median_rating(ratings: DataFrame, genres: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median of non-null ratings per (genre, period).
+def median_rating(histogram: DataFrame) -> DataFrame:
+    """The lower median rating of each (genre, period) of a rating histogram.
 
-    Each rating counts once per genre occurrence. ``percentile_approx`` keeps
-    a quantile summary per group; its rank error is at most 1/``accuracy`` of
-    the group size, and the value returned is one of the ratings.
+    The ratings' counts are added up in ascending order; the median is the
+    first rating whose running total reaches half of the cell. A cell has one
+    row per distinct rating value, however many ratings there are.
     """
-    rows = _genre_rows(ratings.filter(F.col("rating").isNotNull()), genres, "rating")
-    return rows.groupBy("genre", "period").agg(
-        F.percentile_approx("rating", 0.5, accuracy).alias("median_rating")
-    )
+    cell = Window.partitionBy("genre", "period")
+    upto = F.sum("n_ratings").over(cell.orderBy("rating"))
+    reached = histogram.withColumns({"upto": upto, "n": F.sum("n_ratings").over(cell)}).filter(F.col("upto") * 2 >= F.col("n"))
+    return reached.groupBy("genre", "period").agg(F.min("rating").alias("median_rating"))
 
 
 def sample_fraction(n_users: int, min_share: float, rel_error: float = 0.1, z: float = 4.0) -> float:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from reelmine.operators.baskets import ROW, frequent_items, min_support_of, numbered, position_tails, prune_baskets
 from reelmine.operators.joins import fits_broadcast, lookup_join
+from reelmine.operators.trends import with_period
 from reelmine.session import new_run_dir
 from reelmine.sources import fs
 
@@ -365,13 +366,15 @@ def prune_candidates(candidates: DataFrame, given: DataFrame) -> DataFrame:
     )
 
 
-def containing_baskets(memberships: DataFrame, itemsets: DataFrame, key: str = "set_id") -> DataFrame:
+def containing_baskets(memberships: DataFrame, itemsets: DataFrame, key: str = "set_id", by: str | None = None) -> DataFrame:
     """For each itemset (``key``, ``itemset``), the number of baskets holding all its items.
 
     ``memberships`` holds distinct (basket key columns..., ``item``) rows, as
     :func:`basket_memberships` gives; ``itemsets`` has ``key`` and an
     ``itemset`` array. Returns key, n_items (distinct non-null items) and
-    support (0 when no basket qualifies) for every non-empty itemset.
+    support (0 when no basket qualifies) for every non-empty itemset. ``by``
+    names a basket key with few values, such as a period; the supports are
+    then counted for each of its values.
 
     Candidate baskets come from the itemset's least common item only, then
     each candidate is checked against the other items with an equi-join on
@@ -379,6 +382,7 @@ def containing_baskets(memberships: DataFrame, itemsets: DataFrame, key: str = "
     its audience. The sets are broadcast when their checked size allows.
     """
     bkey = [c for c in memberships.columns if c != "item"]
+    group = [key, by] if by else [key]
     pairs = memberships
     sets = itemsets.filter(F.col("itemset").isNotNull() & (F.size("itemset") > 0)).select(
         key, F.array_distinct(F.filter("itemset", lambda x: x.isNotNull())).alias("s")
@@ -400,11 +404,15 @@ def containing_baskets(memberships: DataFrame, itemsets: DataFrame, key: str = "
         checks.groupBy(key, "n_items", *bkey)
         .agg(F.count(F.lit(1)).alias("k"))
         .filter(F.col("k") == F.col("n_items"))
-        .groupBy(key)
+        .groupBy(*group)
         .agg(F.count(F.lit(1)).alias("support"))
     )
-    return sets.join(support, key, "left").select(
-        key, "n_items", F.coalesce("support", F.lit(0)).cast("bigint").alias("support")
+    if by:
+        values = [r[0] for r in memberships.select(by).distinct().collect()]
+        value = F.array(*(F.lit(v) for v in values)).cast(f"array<{dict(memberships.dtypes)[by]}>")
+        sets = sets.select("*", F.explode(value).alias(by))
+    return sets.join(support, group, "left").select(
+        *group, "n_items", F.coalesce("support", F.lit(0)).cast("bigint").alias("support")
     )
 
 
@@ -432,3 +440,13 @@ def itemset_support(sets: DataFrame, ratings: DataFrame) -> DataFrame:
     return containing_baskets(
         memberships, sets.select("bundle_id", F.col("movie_ids").alias("itemset")), key="bundle_id"
     )
+
+
+def itemset_support_by_period(sets: DataFrame, ratings: DataFrame, years: int = 3) -> DataFrame:
+    """For each set and period, the users who rated all its movies within that period."""
+    rated = with_period(ratings.select("user_id", "movie_id", "rated_epoch"), years)
+    rated = rated.filter(F.col("movie_id").isNotNull() & F.col("period").isNotNull())
+    memberships = rated.select("user_id", "period", F.col("movie_id").alias("item")).distinct()
+    return containing_baskets(
+        memberships, sets.select("bundle_id", F.col("movie_ids").alias("itemset")), key="bundle_id", by="period"
+    )

@@ -119,6 +119,22 @@ def genre_period_mean_ratings(ratings: DataFrame, genres: DataFrame, years: int
     )
 
 
+def genre_period_rating_histogram(ratings: DataFrame, genres: DataFrame, years: int = 3, tz: str = "UTC") -> DataFrame:
+    """How often each rating value was given per (genre, period), per genre occurrence.
+
+    Rows are counted per movie, period and value before the genre join.
+    """
+    r = with_period(ratings, years, tz).filter(
+        F.col("movie_id").isNotNull() & F.col("rating").isNotNull() & F.col("period").isNotNull()
+    )
+    counts = r.groupBy("movie_id", "period", "rating").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        counts.join(genre_occurrences(genres), "movie_id")
+        .groupBy("genre", "period", "rating")
+        .agg(F.sum(F.col("n") * F.col("n_occ")).alias("n_ratings"))
+    )
+
+
 def resolve_titles(titles: DataFrame) -> DataFrame:
     """One title per movie: its smallest non-empty title in UTF-16 order.
 

@@ -15,7 +15,7 @@ from reelmine.functions.text import java_double_text, utf16_key
 from reelmine.operators import baskets as bk
 from reelmine.operators import itemsets as its
 from reelmine.operators import rules as ru
-from reelmine.plans.common import SQL_BASKETS, SQL_USER_MOVIES, exported_lines, saved_table
+from reelmine.plans.common import SQL_BASKETS, SQL_PERIOD, SQL_USER_MOVIES, exported_lines, saved_table
 from reelmine.session import new_run_dir
 from reelmine.sources import tables as tb
 from reelmine.sources.sinks import itemset_line, write_levels, write_lines
@@ -320,6 +320,27 @@ FROM bs LEFT JOIN hits h USING (bundle_id) GROUP BY bs.bundle_id, bs.s
 """
 
 
+def itemset_support_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each curated bundle and 3-year period, the users who rated every movie in it then."""
+    return its.itemset_support_by_period(
+        tb.bundles(spark, data_dir).select("bundle_id", "movie_ids"),
+        tb.ratings(spark, data_dir, "user_id", "movie_id", "rated_epoch"),
+    )
+
+
+ITEMSET_SUPPORT_BY_PERIOD_SQL = f"""
+WITH bs AS (SELECT bundle_id, list_distinct(list_filter(movie_ids, lambda x: x IS NOT NULL)) AS s FROM bundles),
+     e AS (SELECT bundle_id, len(s) AS n, unnest(s) AS movie_id FROM bs),
+     um AS (SELECT DISTINCT user_id, movie_id, {SQL_PERIOD} AS period FROM ratings
+            WHERE movie_id IS NOT NULL AND rated_epoch IS NOT NULL),
+     hits AS (SELECT bundle_id, period, user_id FROM e JOIN um USING (movie_id)
+              GROUP BY bundle_id, period, user_id, n HAVING count(*) = n)
+SELECT bs.bundle_id, p.period, CAST(len(bs.s) AS INTEGER) AS n_items, CAST(count(h.user_id) AS BIGINT) AS support
+FROM bs CROSS JOIN (SELECT DISTINCT period FROM um) p LEFT JOIN hits h ON h.bundle_id = bs.bundle_id AND h.period = p.period
+WHERE len(bs.s) > 0 GROUP BY bs.bundle_id, p.period, bs.s
+"""
+
+
 # ---------------------------------------------------------------- rules
 
 

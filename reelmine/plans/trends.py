@@ -107,6 +107,20 @@ GROUP BY genre, period
 """
 
 
+def genre_period_rating_histogram(spark: SparkSession, data_dir: str, years: int = 3) -> DataFrame:
+    """How often each rating value was given per genre and period."""
+    ratings = tb.ratings(spark, data_dir, "movie_id", "rating", "rated_epoch")
+    return tr.genre_period_rating_histogram(ratings, tb.movie_genres(spark, data_dir), years)
+
+
+GENRE_PERIOD_RATING_HISTOGRAM_SQL = f"""
+SELECT genre, period, rating, CAST(count(*) AS BIGINT) AS n_ratings
+FROM (SELECT movie_id, rating, {SQL_PERIOD} AS period FROM ratings WHERE rating IS NOT NULL AND rated_epoch IS NOT NULL) r
+JOIN ({SQL_GENRES}) g USING (movie_id)
+WHERE genre IS NOT NULL GROUP BY genre, period, rating
+"""
+
+
 def resolved_movie_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One display title per movie."""
     return tr.resolve_titles(tb.movie_titles(spark, data_dir))

@@ -165,12 +165,13 @@ def parse_itemset_lines(lines: DataFrame) -> DataFrame:
     n = F.size(f)
     support_txt = F.element_at(f, -1)
     support = support_txt.try_cast("bigint")
-    bad = (n < 2) | support.isNull()
-    checked = F.when(bad, F.raise_error(F.concat(F.lit("malformed itemset line: "), F.col("line"))).cast("bigint"))
-    return lines.select(
+    bad = F.coalesce((n < 2) | support.isNull(), F.lit(True))
+    # A filter is never pruned away, so the error surfaces whatever columns are read.
+    checked = F.when(bad, F.raise_error(F.concat(F.lit("malformed itemset line: "), F.col("line")))).otherwise(F.lit(True))
+    return lines.filter(checked).select(
         (n - 1).cast("int").alias("size"),
         F.slice(f, 1, F.greatest(n - 1, F.lit(0))).alias("itemset"),
-        checked.otherwise(support).alias("support"),
+        support.alias("support"),
     )
 
 
