@@ -148,8 +148,18 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 300
             yield pd.DataFrame({"label": b["label"], "grams": present_ngrams(b["text"].tolist())})
 
     sample, shares = balanced_sample(docs, labels, "toxic", max_rows)
-    rows = sample.mapInPandas(features, "label int, grams binary").toPandas()
-    return fit_ngram_model(rows["grams"].tolist(), rows["label"].to_numpy(int), shares if all(shares) else None)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        grams, found = [], []
+        for b in batches:
+            grams += b["grams"].tolist()
+            found += b["label"].tolist()
+        model = fit_ngram_model(grams, np.array(found, int), shares if all(shares) else None)
+        yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    # The sample has a fixed size; one task fits it, and the driver gets the weights alone.
+    row = sample.mapInPandas(features, "label int, grams binary").repartition(1).mapInPandas(fit, "weights binary, bias double").first()
+    return NgramModel(np.frombuffer(row["weights"], np.float32), row["bias"]) if row else fit_ngram_model([], np.empty(0, int))
 
 
 def score_toxicity(docs: DataFrame, model: NgramModel, name: str = "score") -> DataFrame:
