@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType
 from reelmine.functions.text import utf16_key
 from reelmine.functions.time import MAX_EPOCH, MIN_EPOCH, epoch_to_ts, period_of_ts
 from reelmine.operators.joins import lookup_join
+from reelmine.operators.ranking import ranked
 
 
 def rating_time(ratings: DataFrame) -> Column:
@@ -172,32 +173,39 @@ def _id_order(df: DataFrame, col: str) -> list[Column]:
     return [F.col(col)]
 
 
-def ranked_movies(stats: DataFrame) -> DataFrame:
-    """Rank the movies of each (genre, period) cell by mean rating.
-
-    Order: higher mean, then smaller title in UTF-16 order, then smaller id.
-    Means are compared exactly, never rounded. Ranks are 1..n with no gaps.
-    """
-    w = Window.partitionBy("genre", "period").orderBy(
-        F.col("avg_rating").desc(), utf16_key("title"), *_id_order(stats, "movie_id")
-    )
-    return stats.select(
+def _with_means(stats: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Movies with their mean rating, and the order that puts the best first."""
+    means = stats.select(
         "genre",
         "period",
         "movie_id",
         "title",
         "n_ratings",
         (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"),
-    ).withColumn("rank", F.row_number().over(w))
+    )
+    return means, [F.col("avg_rating").desc(), utf16_key("title"), *_id_order(stats, "movie_id")]
+
+
+def ranked_movies(stats: DataFrame) -> DataFrame:
+    """Rank the movies of each (genre, period) cell by mean rating.
+
+    Order: higher mean, then smaller title in UTF-16 order, then smaller id.
+    Means are compared exactly, never rounded. Ranks are 1..n with no gaps.
+    A cell is sorted by several tasks, since it grows with the catalog.
+    """
+    means, order = _with_means(stats)
+    return ranked(means, ["genre", "period"], order)
 
 
 def top_rated(stats: DataFrame) -> DataFrame:
-    """The rank-1 movie of each (genre, period) cell.
+    """The best movie of each (genre, period) cell, in the order of :func:`ranked_movies`.
 
     ``rank == 1`` over a row-number window lets Spark cut each cell to its
     best row before the shuffle (a window group limit).
     """
-    return ranked_movies(stats).filter(F.col("rank") == 1).select(
+    means, order = _with_means(stats)
+    best = means.withColumn("rank", F.row_number().over(Window.partitionBy("genre", "period").orderBy(*order)))
+    return best.filter(F.col("rank") == 1).select(
         "period", "genre", "avg_rating", "movie_id", "title"
     )
 

@@ -1,6 +1,8 @@
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelmine.operators import trends as tr
+from reelmine.operators.ranking import ranked
 from reelmine.sources.text import parse_genre_lines, parse_rating_lines, parse_title_lines
 from tests.helpers import lines_df, rows
 
@@ -75,3 +77,12 @@ def test_user_genre_counts(spark):
 def test_top_rated_operator(spark):
     r, g, t = _parse(spark, RATINGS_B, GENRES, TITLES)
     assert rows(tr.top_rated_by_genre_period(r, g, t)) == rows(tr.top_rated(tr.item_genre_period_stats(r, g, t)))
+
+
+def test_ranks_span_partitions(spark):
+    data = [(g, None if i % 50 == 0 else i % 7, i) for g in ("a", None) for i in range(300)]
+    df = spark.createDataFrame(data, "g string, v int, i int")
+    got = rows(ranked(df, ["g"], [F.col("v").desc(), F.col("i")]))
+    w = Window.partitionBy("g").orderBy(F.col("v").desc(), F.col("i"))
+    assert got == rows(df.withColumn("rank", F.row_number().over(w)))
+    assert ranked(df.limit(0), ["g"], [F.col("i")]).count() == 0
