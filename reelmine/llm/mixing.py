@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.llm.saved import saved
-from reelmine.llm.words import word_hashes
+from reelmine.llm.words import blocks, word_hashes
 
 MARGINS = ("source", "lang", "topic")
 # Values of a margin that are balanced one by one; all rarer ones share a place.
@@ -104,7 +104,7 @@ def with_topics(docs: DataFrame, model: TopicModel) -> DataFrame:
     def assign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = texts.tolist()
-            parts = [shared.value.assign(rows[i : i + 1000]) for i in range(0, len(rows), 1000)]
+            parts = [shared.value.assign(rows[start:end]) for start, end in blocks(rows)]
             topic, words = (np.concatenate(x) if x else np.empty(0, int) for x in (list(zip(*parts)) or [(), ()]))
             yield pd.DataFrame({"topic": topic.astype(str), "n_words": words})
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reelmine.llm.components import connected_components
 from reelmine.llm.saved import saved
-from reelmine.llm.words import word_hashes
+from reelmine.llm.words import blocks, word_hashes
 from reelmine.operators.joins import lookup_join
 
 # Texts of a family that one task compares at once, in two blocks of half as many.
@@ -143,9 +143,9 @@ def measured_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
         cutter, seen = Fragments(percent), set()
         for b in batches:
             rows = []
-            for start in range(0, len(b), 500):
-                part = b.iloc[start : start + 500]
-                for doc_id, grams in zip(part["doc_id"], ngram_sets(part["text"].tolist(), n)):
+            texts = b["text"].tolist()
+            for start, end in blocks(texts):
+                for doc_id, grams in zip(b["doc_id"][start:end], ngram_sets(texts[start:end], n)):
                     number = int(mixed(np.array([mixed(grams).sum() + np.uint64(len(grams))]))[0].astype(np.int64)) if len(grams) else None
                     new = number is not None and number not in seen
                     seen.add(number)

@@ -19,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmine.llm.words import blocks
+
 NO_PAIR = np.int64(1 << 40)
 # Counts kept by each Python worker between batches; beyond it the worker starts afresh.
 KEPT_WORDS = 400_000
@@ -142,7 +144,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", name: str
         count = text_counter(shared.value)
         for texts in batches:
             rows = texts.tolist()
-            yield pd.Series([n for i in range(0, len(rows), 500) for n in count(rows[i : i + 500])], dtype="int64")
+            yield pd.Series([n for start, end in blocks(rows) for n in count(rows[start:end])], dtype="int64")
 
     return docs.withColumn(name, tokens(F.coalesce(F.col(text), F.lit(""))))
 

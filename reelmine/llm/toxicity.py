@@ -113,10 +113,10 @@ def fit_ngram_model(grams: list[bytes], labels: np.ndarray, shares: tuple[float,
     if not len(kept):
         return NgramModel(weights, float(prior))
     ratio = np.log((toxic[kept] + smoothing) / (n1 + 2 * smoothing)) - np.log((other[kept] + smoothing) / (n0 + 2 * smoothing))
-    column = np.full(size, -1)
+    column = np.full(size, -1, np.int32)
     column[kept] = np.arange(len(kept))
     cols = [c[c >= 0] for c in (column[unpacked(g)] for g in grams)]
-    row, col = np.repeat(np.arange(len(cols)), [len(c) for c in cols]), np.concatenate(cols)
+    row, col = np.repeat(np.arange(len(cols), dtype=np.int32), [len(c) for c in cols]), np.concatenate(cols)
     value = ratio[col]
     forward = lambda w: np.bincount(row, value * w[col], len(labels))
     back = lambda e: np.bincount(col, value * e[row], len(kept)) / len(labels)

@@ -25,11 +25,11 @@ def word_hashes(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
     return pd.util.hash_array(flat, categorize=False), counts
 
 
-def blocks(texts: list[str], max_chars: int = 4_000_000) -> Iterable[tuple[int, int]]:
-    """Ranges (start, end) of consecutive texts of at most ``max_chars`` in all, or one longer text."""
+def blocks(texts: list[str], max_chars: int = 1_000_000) -> Iterable[tuple[int, int]]:
+    """Ranges (start, end) of consecutive texts of at most ``max_chars`` and 2,000 texts in all, or one longer text."""
     start = size = 0
     for i, t in enumerate(texts):
-        if i > start and size + len(t) > max_chars:
+        if i > start and (size + len(t) > max_chars or i - start >= 2000):
             yield start, i
             start, size = i, 0
         size += len(t)
