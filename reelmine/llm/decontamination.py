@@ -14,7 +14,6 @@ from functools import reduce
 import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmine.llm.saved import saved
 from reelmine.operators.joins import lookup_join

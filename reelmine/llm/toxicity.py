@@ -23,7 +23,6 @@ from reelmine.llm.words import blocks
 
 SIZES = (3, 4, 5, 6)
 BITS = 20
-SEPARATOR = 0x1F
 
 
 def char_ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
