@@ -7,7 +7,6 @@ clusters use ``pyspark.ml`` feature and clustering stages.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.operators.quality import dedupe_rating_events
+from reelmine.session import new_run_dir
 
 # 2013-01-01T00:00:00Z: ratings made before it train, later ones are held out.
 HOLDOUT_EPOCH = 1356998400
@@ -44,11 +44,9 @@ def fit_offsets(train: DataFrame, movie_reg: float = 10.0, user_reg: float = 10.
     Returns (mean, movie offsets, user offsets); the offsets are DataFrames
     keyed by movie_id (``bm``) and user_id (``bu``).
     """
-    t = (
-        train.filter(F.col("rating").between(RATING_MIN, RATING_MAX))
-        .select("user_id", "movie_id", "rating")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    path = new_run_dir(train.sparkSession, "fit_offsets")
+    train.filter(F.col("rating").between(RATING_MIN, RATING_MAX)).select("user_id", "movie_id", "rating").write.parquet(path)
+    t = train.sparkSession.read.parquet(path)
     mu = t.agg(F.avg("rating")).first()[0]
     users = t.select("user_id").distinct().withColumn("bu", F.lit(0.0))
     movies = None

@@ -128,7 +128,11 @@ def test_sampling_path_scales_counts(spark, small_dir):
     r = tb.ratings(spark, small_dir, "user_id", "movie_id")
     half = rows(ap.approx_frequent_pairs(r, 0.2, fraction=0.5))
     again = rows(ap.approx_frequent_pairs(r, 0.2, fraction=0.5))
-    assert half == again and all(est >= 0 for _, _, est in half)
+    assert half == again and half
+    exact, _ = _exact_pair_users(spark, small_dir)
+    # Half of the users tell the supports of all pairs together closely, each pair's roughly.
+    assert abs(sum(est for *_, est in half) / sum(exact[a, b] for a, b, _ in half) - 1) < 0.25
+    assert all(est % 2 == 0 and 0 < est <= 2 * exact[a, b] for a, b, est in half)
 
 
 def test_predictions_beat_the_mean(spark):
@@ -159,6 +163,13 @@ def test_taste_clusters_cover_every_rater(spark, small_dir):
     assert 0 <= stats[0] and stats[1] < 4 and stats[2] <= 20
 
 
+def test_taste_clusters_part_users_by_what_they_rate(spark):
+    # Made-up ratings: two groups of users without a movie in common.
+    data = [(u, m + 10 * (u % 2), 4.0) for u in range(80) for m in range(5) if (u // 2 + m) % 5]
+    out = mo.taste_clusters(spark.createDataFrame(data, "user_id bigint, movie_id bigint, rating double"), 10, 2)
+    assert {(r.user_id % 2, r.cluster) for r in out.collect()} in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
+
+
 def test_user_baskets_lines_match_table(spark, small_dir):
     saved = bp.user_baskets(spark, small_dir)
     assert rows(saved) == rows(bk.user_baskets(tb.ratings(spark, small_dir, "user_id", "movie_id")))
