@@ -3,13 +3,17 @@
 The n-grams of all documents have one global order, that of their hashes. The
 order is cut into fragments, more of them than n-grams in which two linked
 documents can differ, so at least one fragment of such a pair is the same.
+Where so few n-grams fall into a fragment that many are empty, runs of
+neighbouring n-grams take their place: the differences of a linked pair part
+its common n-grams into runs, and one of these is long.
 Documents with a common fragment are candidates; counts of their n-grams along
 the order rule out most of those that share it by chance. The rest gather in
 families. Within a family the n-gram order is again cut into fragments; the overlap of
 every pair is counted fragment by fragment and summed.
 
-Equal n-gram sets count as one from the start, and families are cut into
-blocks of bounded size, so neither copies nor large families meet in one task.
+Equal n-gram sets count as one from the start. Families, and the documents with
+one common fragment, are cut into blocks of bounded size, so neither copies nor
+large groups meet in one task.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +37,11 @@ BLOCK = 700
 FRAGMENT = 4096
 # With so many fragments, linked documents surely share one of more than TINY n-grams.
 MANY, TINY = 80, 2
+LEAST_CUT = 80
 # Stretches of the n-gram order for which a set's n-grams are counted.
 STRETCHES = 64
-# In larger groups with a common fragment every member counts as a candidate.
-COUNTED_GROUP = 2000
+# Sets with a common fragment whose counts one task compares at once, in two blocks of half as many.
+COUNTED_GROUP = 8000
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -70,7 +76,9 @@ class Fragments:
 
     Set sizes fall into classes so wide that linked sets lie in the same or
     neighbouring ones. Each class is cut together with the next larger one,
-    with the number of fragments that their largest difference asks for.
+    with the number of fragments that their largest difference asks for. Where
+    these would often be empty, ``runs`` has the length of a run of
+    neighbouring n-grams that any two linked sets of these classes share.
     """
 
     def __init__(self, percent: int, largest: int = 1 << 40):
@@ -80,20 +88,44 @@ class Fragments:
         self.starts = np.array(sizes)
         top = self.starts[1:-1] + self.starts[2:] - 2
         self.numbers = top * (100 - percent) // (100 + percent) + 1
+        # Below LEAST_CUT percent, fragments hold few n-grams at every size.
+        by_runs = self.numbers[self.numbers < MANY] if percent >= LEAST_CUT else self.numbers
+        self.runs = [self.common_run(int(start), int(n) - 1, percent) for start, n in zip(self.starts, by_runs)]
+
+    @staticmethod
+    def common_run(least: int, most: int, percent: int) -> int:
+        """Length of the longest run that linked sets of ``least`` or more n-grams surely share; ``most`` is their largest difference.
+
+        With d differences the common n-grams lie in at most d + 1 runs. The
+        share that the similarity asks of each run grows with d.
+        """
+
+        def asked(d: int) -> int:
+            return -(-percent * d // ((100 - percent) * (d + 1)))
+
+        runs = [max(asked(d), -(-(least - d // 2) // (d + 1))) for d in range(1, min(most, MANY) + 1)]
+        return min(runs + [asked(MANY)] * (most > MANY), default=0)
 
     def keys(self, grams: np.ndarray) -> np.ndarray:
         """Hashes of the set's fragments. Sets too small to differ and be linked have none."""
         at = int(np.searchsorted(self.starts, len(grams), "right")) - 1
         sums = np.r_[np.uint64(0), np.cumsum(mixed(grams))]
         out = []
-        for level in (at - 1, at):
-            n = int(self.numbers[level]) if level >= 0 else 1
-            if n == 1:
+        levels = [level for level in (at - 1, at) if level >= 0 and self.numbers[level] > 1]
+        for run in {self.runs[level] for level in levels if level < len(self.runs)}:
+            # Of the parts of each run the one with the least hash is a key, so equal runs have a key in common.
+            part = min(run, max(3, (run + 1) // 2))
+            parts = mixed((sums[part:] - sums[:-part]) * ODD + np.uint64(run))
+            if len(parts):
+                out.append(np.unique(sliding_window_view(parts, min(run - part + 1, len(parts))).min(axis=1)))
+        for level in levels:
+            if level < len(self.runs):
                 continue
+            n = int(self.numbers[level])
             edges = np.arange(1, n, dtype=np.uint64) * np.uint64((1 << 64) // n)
             cuts = np.r_[0, np.searchsorted(grams, edges), len(grams)]
             keys = mixed((sums[cuts[1:]] - sums[cuts[:-1]]) * ODD + np.uint64(level << 40) + np.arange(n, dtype=np.uint64))
-            out.append(keys[np.diff(cuts) > TINY] if n >= MANY else keys)
+            out.append(keys[np.diff(cuts) > TINY])
         return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
@@ -174,7 +206,7 @@ def plausible(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
         return np.abs(counts[i] - counts[j]).sum(axis=1) * (100 + percent) <= (size[i] + size[j]) * (100 - percent)
 
     every = np.arange(len(key))
-    close = near(every, first) | (np.repeat(lengths, lengths) > COUNTED_GROUP)
+    close = near(every, first)
     links = [np.stack([every[close], first[close]])]
     for i in np.flatnonzero(~close):
         group = np.arange(first[i] + 1, first[i] + lengths[np.searchsorted(starts, first[i])])
@@ -204,11 +236,25 @@ def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[p
         yield rest
 
 
+def in_pairs_of_blocks(rows: DataFrame, member: str) -> DataFrame:
+    """``rows`` dealt to pairs of blocks, ``a`` and ``b``, so that any two rows of a group meet in one.
+
+    Column ``blocks`` has the number of blocks of the row's group. Up to two
+    stay together; of more, each row goes to all pairs of its block.
+    """
+    few = F.col("blocks") <= 2
+    other = F.explode(F.when(few, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("own"))))
+    dealt = rows.withColumn("own", F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")).withColumn("other", other)
+    return dealt.withColumns({"a": F.when(few, 0).otherwise(F.least("own", "other")), "b": F.when(few, 0).otherwise(F.greatest("own", "other"))}).drop("own", "other", "blocks")
+
+
 def similar_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (node, near) between different n-gram sets, enough of them to connect all that are linked."""
     same = Window.partitionBy("key")
     keyed = sets.select("set_id", F.explode("keys").alias("key"))
-    shared = keyed.withColumns({"low": F.min("set_id").over(same), "high": F.max("set_id").over(same)}).where("low != high").select("key", "set_id")
+    blocks_of_key = F.ceil(F.count("*").over(same) / (COUNTED_GROUP // 2)).cast("int")
+    held = keyed.withColumns({"low": F.min("set_id").over(same), "high": F.max("set_id").over(same), "blocks": blocks_of_key}).where("low != high")
+    shared = in_pairs_of_blocks(held, "set_id").select(F.when(F.col("b") == 0, F.col("key")).otherwise(F.xxhash64("key", "a", "b")).alias("key"), "set_id")
     counted = sets.where("counts is not null").select("set_id", "n_shingles", "counts").distinct()
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -227,16 +273,9 @@ def similar_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> Data
     families = connected_components(sorted_keys.mapInPandas(candidates, "node bigint, near bigint"))
     sizes = families.groupBy("root").agg(F.ceil(F.count("*") / (BLOCK // 2)).cast("int").alias("blocks"))
     reader = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    # A family of several blocks is compared two blocks at a time; each text goes to all pairs of its block.
-    other = F.explode(F.when(F.col("blocks") <= 2, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("own"))))
-    members = (
-        families.join(sizes, "root")
-        .join(reader.withColumnRenamed("set_id", "node"), "node")
-        .withColumn("own", own)
-        .withColumn("other", other)
-        .select("doc_id", F.col("node").alias("set_id"), "root", F.when(F.col("blocks") <= 2, 0).otherwise(F.least("own", "other")).alias("a"), F.when(F.col("blocks") <= 2, 0).otherwise(F.greatest("own", "other")).alias("b"))
-    )
+    # A family of several blocks is compared two blocks at a time.
+    members = in_pairs_of_blocks(families.join(sizes, "root").join(reader.withColumnRenamed("set_id", "node"), "node"), "node")
+    members = members.select("doc_id", F.col("node").alias("set_id"), "root", "a", "b")
     members = saved(members, "families")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
