@@ -18,18 +18,24 @@ from pyspark.sql import functions as F
 
 from reelmine.llm.saved import saved
 from reelmine.llm.words import blocks, word_hashes
+from reelmine.operators.joins import lookup_join
 
 MARGINS = ("source", "lang", "topic")
-# Values of a margin that are balanced one by one; all rarer ones share a place.
-NAMED_VALUES = 100
+# Stands for all values that given targets don't name.
 OTHER = "(other)"
 TOPIC_BUCKETS = 512
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], keep: float, rounds: int = 500, tolerance: float = 1e-6) -> np.ndarray:
-    """Sampling probability of each cell of ``tokens``, an array with one axis per margin.
+def rake(tokens: np.ndarray, targets: list[np.ndarray], keep: float) -> np.ndarray:
+    """Sampling probability of each cell of ``tokens``, an array with one axis per margin; see :func:`rake_cells`."""
+    places = [i.ravel() for i in np.indices(tokens.shape)]
+    return rake_cells(tokens.ravel(), places, targets, keep).reshape(tokens.shape)
 
-    ``targets`` are the wanted shares along each axis; ``keep`` is the share of
+
+def rake_cells(tokens: np.ndarray, places: list[np.ndarray], targets: list[np.ndarray], keep: float, rounds: int = 500, tolerance: float = 1e-6) -> np.ndarray:
+    """Sampling probability of each cell that occurs, given its ``tokens`` and its place in each margin.
+
+    ``targets`` are the wanted shares of each margin; ``keep`` is the share of
     all tokens to keep. No cell can give more than it has: where a target asks
     for more, its cells are kept whole and the result comes as near as it can.
     """
@@ -39,12 +45,11 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], keep: float, rounds: int
         return chance
     for _ in range(rounds):
         before = chance
-        for axis, share in enumerate(targets):
-            rest = tuple(i for i in range(tokens.ndim) if i != axis)
-            kept = (tokens * chance).sum(axis=rest)
+        for place, share in zip(places, targets):
+            kept = np.bincount(place, tokens * chance, len(share))
             wanted = share / share.sum() * keep * total
             scale = np.divide(wanted, kept, out=np.ones_like(kept), where=kept > 0)
-            chance = np.clip(chance * np.expand_dims(scale, rest), 1e-9, 1)
+            chance = np.clip(chance * scale[place], 1e-9, 1)
         if np.abs(chance - before).max() < tolerance:
             break
     return chance
@@ -123,30 +128,25 @@ def sampling_chances(docs: DataFrame, targets: dict[str, dict[str, float]] | Non
 
     ``docs`` needs source, lang, topic and n_words. ``targets`` gives shares per
     margin and value; a margin without them gets its present shares tempered
-    by ``power``. Values that are not named there, or rarer than the
-    most frequent ones, count together; null is a value of its own.
+    by ``power``. Values that given targets don't name count together; null is
+    a value of its own.
     """
-    values, names, shares = {}, {}, []
+    values = {m: F.coalesce(F.col(m).cast("string"), F.lit("(none)")) for m in MARGINS}
+    for m in set(targets or ()) & set(MARGINS):
+        values[m] = F.when(values[m].isin(list(targets[m])), values[m]).otherwise(OTHER)
+    cells = docs.groupBy(*(values[m].alias(f"_{m}") for m in MARGINS)).agg(F.coalesce(F.sum("n_words"), F.lit(0)).cast("double").alias("t")).toPandas()
+    cells = cells.sort_values([f"_{m}" for m in MARGINS], ignore_index=True)
+    places, shares = [], []
     for m in MARGINS:
-        value = F.coalesce(F.col(m).cast("string"), F.lit("(none)"))
-        sums = docs.groupBy(value.alias("v")).agg(F.sum("n_words").alias("t"))
         if targets and m in targets:
             wanted = {OTHER: 0.0, **targets[m]}
         else:
-            top = {r["v"]: float(r["t"]) for r in sums.orderBy(F.desc("t"), "v").limit(NAMED_VALUES).collect()}
-            rest = float(sums.agg(F.sum("t")).first()[0] or 0) - sum(top.values())
-            wanted = tempered({OTHER: rest, **top}, power)
-        names[m] = list(wanted)
-        shares.append(np.array(list(wanted.values())))
-        values[m] = F.when(value.isin(names[m]), value).otherwise(OTHER)
-    cells = docs.groupBy(*(values[m].alias(m) for m in MARGINS)).agg(F.sum("n_words").alias("t")).collect()
-    tokens = np.zeros([len(names[m]) for m in MARGINS])
-    places = [tuple(names[m].index(r[m]) for m in MARGINS) for r in cells]
-    for at, r in zip(places, cells):
-        tokens[at] = r["t"]
-    chance = rake(tokens, shares, keep)
-    rows = [(*(r[m] for m in MARGINS), float(chance[at])) for at, r in zip(places, cells)]
-    return docs.sparkSession.createDataFrame(rows, ", ".join(f"_{m} string" for m in MARGINS) + ", probability double"), values
+            wanted = tempered(cells.groupby(f"_{m}")["t"].sum().to_dict(), power)
+        places.append(pd.Index(list(wanted), dtype=object).get_indexer(cells[f"_{m}"]))
+        shares.append(np.array(list(wanted.values()), float))
+    cells["probability"] = rake_cells(cells["t"].to_numpy(), places, shares, keep)
+    schema = ", ".join(f"_{m} string" for m in MARGINS) + ", probability double"
+    return docs.sparkSession.createDataFrame(cells.drop(columns="t"), schema), values
 
 
 def sample_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = 0.5, power: float = 0.5, seed: int = 11) -> DataFrame:
@@ -157,9 +157,8 @@ def sample_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = No
     """
     chances, values = sampling_chances(docs, targets, keep, power)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
-    # The table of cells has at most NAMED_VALUES + 1 values per margin that occur together.
     celled = docs.withColumns({f"_{m}": values[m] for m in MARGINS})
-    joined = celled.join(F.broadcast(chances), [f"_{m}" for m in MARGINS])
+    joined = lookup_join(celled, chances, [f"_{m}" for m in MARGINS])
     return joined.where(draw < F.col("probability")).select(*docs.columns, "probability")
 
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from reelmine.llm.mixing import measured, rake, sample_mix
+from reelmine.llm.mixing import measured, rake, sample_mix, sampling_chances
 from reelmine.llm.sharding import assign_shards, write_shards
 
 
@@ -26,6 +26,14 @@ def test_a_dominant_source_is_cut_back(spark):
     assert sample_mix(docs.limit(0)).count() == 0
 
 
+def test_each_of_many_sources_is_balanced(spark):
+    rows = [(i, f"s{i % 300}", "en", str(i % 2), 10) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, lang string, topic string, n_words bigint")
+    chances = [r.probability for r in sampling_chances(docs)[0].collect()]
+    assert len(chances) == 300 and chances == pytest.approx([0.5] * 300, abs=1e-3)
+    assert 2800 < sample_mix(docs).count() < 3200
+
+
 def test_measures_of_odd_texts(make_docs):
     got = {r.doc_id: r for r in measured(make_docs([None, "", "one two", "word " * 9000, "one two"], extra=True)).collect()}
     assert [got[i].n_words for i in range(5)] == [0, 0, 2, 9000, 2] and got[2].topic == got[4].topic
