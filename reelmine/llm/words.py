@@ -8,12 +8,13 @@ import numpy as np
 import pandas as pd
 
 
-def word_hashes(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: Iterable[str], fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of ``texts``, one after another, and each text's word count.
 
-    Words are runs without ASCII white space; A-Z count as a-z.
+    Words are runs without ASCII white space; A-Z count as a-z if ``fold``.
     """
-    words = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
+    words = [(t or "").encode("utf-8", "replace") for t in texts]
+    words = [(w.lower() if fold else w).split() for w in words]
     counts = np.fromiter(map(len, words), np.int64, len(words))
     flat = np.empty(int(counts.sum()), object)
     at = 0
