@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.llm.saved import saved
@@ -148,7 +148,7 @@ def anchored(texts: DataFrame, least: int) -> DataFrame:
                 out = [(ids[low + i], anchor[a:z], start[a:z] - edges[i], end[a:z] - edges[i]) for i, (a, z) in enumerate(zip(cuts, cuts[1:])) if a < z]
                 yield pd.DataFrame(out, columns=["id", "anchor", "start", "end"])
 
-    return texts.mapInPandas(anchors, "id string, anchor array<bigint>, start array<bigint>, end array<bigint>")
+    return texts.mapInPandas(anchors, "id binary, anchor array<bigint>, start array<bigint>, end array<bigint>")
 
 
 def cut_pieces(texts: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def cut_pieces(texts: DataFrame) -> DataFrame:
                 words = [hashes[s:e] for s, e in zip((base + start).tolist(), (base + end).tolist())]
                 yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), sizes), "start": start, "anchor": np.concatenate(part["anchor"].tolist()), "words": words})
 
-    return texts.mapInPandas(pieces, "id string, start bigint, anchor bigint, words array<bigint>")
+    return texts.mapInPandas(pieces, "id binary, start bigint, anchor bigint, words array<bigint>")
 
 
 def uncrowded(pieces: DataFrame, least: int) -> DataFrame:
@@ -222,18 +222,24 @@ def repeats_in_pieces(pieces: DataFrame, least: int) -> DataFrame:
     return distinct.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(shards, "piece bigint, start bigint, end bigint")
 
 
+def text_id(text: str) -> Column:
+    """The MD5 of a text; equal texts have equal repeats."""
+    return F.unhex(F.md5(text))
+
+
 def repeated_passages(docs: DataFrame, text: str = "text", least: int = 35) -> DataFrame:
     """(id, spans): for each text with repeated passages its MD5 and where they lie, as sorted (start, end) words.
 
     Every row counts as a place of its own, so a text of ``least`` words or
     more that stands in two rows is repeated as a whole.
     """
-    texts = docs.select(F.md5(text).alias("id"), F.col(text).alias("text")).where("text is not null")
+    texts = docs.select(text_id(text).alias("id"), F.col(text).alias("text")).where("text is not null")
     anchors = saved(anchored(texts, least), "repeats").select("id", F.explode(F.arrays_zip("anchor", "start", "end")).alias("a")).select("id", "a.*")
     shared = saved(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeats")
     near = lookup_join(anchors, shared, "anchor", "left_semi").groupBy("id").agg(F.collect_set(F.struct("start", "end", "anchor")).alias("a"))
     near = saved(near.select("id", "a.start", "a.end", "a.anchor"), "repeats")
-    pieces = saved(cut_pieces(lookup_join(texts, near, "id")).withColumn("piece", F.xxhash64("words")), "repeats")
+    # The list of places grows with the texts, so it is never broadcast.
+    pieces = saved(cut_pieces(texts.join(near.hint("merge"), "id")).withColumn("piece", F.xxhash64("words")), "repeats")
     pieces = uncrowded(pieces, least)
     spans = saved(repeats_in_pieces(pieces, least).distinct(), "repeats").withColumnsRenamed({"start": "first", "end": "last"})
     found = lookup_join(pieces.select("id", "start", "piece").distinct(), spans, "piece")
@@ -269,7 +275,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", least: int = 35, name: s
                 rows.append((len(words), len(words) - len(left), b" ".join(left).decode("utf-8")))
             yield pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
 
-    found = lookup_join(docs.withColumn("_id", F.md5(text)), spans, "_id", "left")
+    found = lookup_join(docs.withColumn("_id", text_id(text)), spans, "_id", "left")
     return found.withColumn(name, kept(text, "_start", "_end")).select(*dict.fromkeys([*docs.columns, name]))
 
 
