@@ -173,9 +173,10 @@ def _id_order(df: DataFrame, col: str) -> list[Column]:
     return [F.col(col)]
 
 
-def _with_means(stats: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """Movies with their mean rating, and the order that puts the best first."""
+def _with_means(stats: DataFrame, *keep: str) -> tuple[DataFrame, list[Column]]:
+    """Movies with their mean rating (and ``keep``), and the order that puts the best first."""
     means = stats.select(
+        *keep,
         "genre",
         "period",
         "movie_id",
@@ -232,3 +233,43 @@ def top_rated_by_genre_period(
     No minimum rating count; ties as in :func:`ranked_movies`.
     """
     return top_rated(item_genre_period_stats(ratings, genres, titles, years, tz))
+
+
+def winner_revisions(ratings: DataFrame, genres: DataFrame, titles: DataFrame, years: int = 3) -> DataFrame:
+    """The winner of each (genre, period) as known when the period closed, and as known now.
+
+    A period closes with its last year (UTC). The first winner comes from the
+    ratings received by then, the final one from all; ``changed`` tells whether
+    they are different movies or there was no first one. Both states are summed
+    in one pass over the ratings, and both winners picked in one window.
+    """
+    in_time = F.year("received_at") < F.col("period") + years
+    rated = with_period(ratings.filter(known_time(ratings)), years).filter(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+    stats = rated.groupBy("movie_id", "period").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("rating").alias("sum"),
+        F.count(F.when(in_time, 1)).alias("n_first"),
+        F.sum(F.when(in_time, F.col("rating"))).alias("sum_first"),
+    )
+    cells = stats.join(resolve_titles(titles), "movie_id").join(genre_occurrences(genres), "movie_id")
+    states = F.array(
+        *(
+            F.struct(F.lit(final).alias("final"), (F.col(total) * F.col("n_occ")).alias("rating_sum"), (F.col(n) * F.col("n_occ")).alias("n_ratings"))
+            for final, total, n in ((False, "sum_first", "n_first"), (True, "sum", "n"))
+        )
+    )
+    known = cells.select("genre", "period", "movie_id", "title", F.inline(states)).filter(F.col("n_ratings") > 0)
+    means, order = _with_means(known, "final")
+    place = F.row_number().over(Window.partitionBy("genre", "period", "final").orderBy(*order))
+    best = means.withColumn("place", place).filter(F.col("place") == 1)
+
+    def winner(column: str, final: bool) -> Column:
+        return F.max(F.when(F.col("final") == final, F.col(column)))
+
+    pairs = best.groupBy("genre", "period").agg(
+        winner("movie_id", False).alias("first_movie_id"),
+        winner("avg_rating", False).alias("first_avg_rating"),
+        winner("movie_id", True).alias("movie_id"),
+        winner("avg_rating", True).alias("avg_rating"),
+    )
+    return pairs.withColumn("changed", ~F.col("first_movie_id").eqNullSafe(F.col("movie_id")))

@@ -8,6 +8,9 @@ keyword parameters; the ``*_SQL`` constants state the results in DuckDB SQL.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -406,15 +409,52 @@ JOIN f ON f.item = r.antecedent
 """
 
 
+def multi_item_rules(spark: SparkSession, data_dir: str, min_share: float = 0.01, max_size: int = 3) -> DataFrame:
+    """Rules with up to ``max_size`` - 1 items on the left, with confidence and lift.
+
+    Itemsets count as frequent from ``min_share`` of all baskets on, those
+    without items included. The share is taken as the decimal it is written as.
+    """
+    run = new_run_dir(spark, "multi_item_rules")
+    baskets = _mining_baskets(spark, data_dir)
+    n = baskets.count()
+    mined = its.mine_levels(baskets, math.ceil(Fraction(str(min_share)) * n), max_size, f"{run}/state")
+    return saved_table(spark, ru.multi_item_rules(mined, n), path=f"{run}/rules")
+
+
+MULTI_ITEM_RULES_SQL = f"""
+WITH b AS ({SQL_BASKETS}),
+     n AS (SELECT count(*) AS n FROM b),
+     e AS (SELECT DISTINCT line_id, unnest(items) AS item FROM b),
+     f AS (SELECT item, count(*) AS support FROM e GROUP BY item HAVING count(*) * 100 >= (SELECT n FROM n)),
+     pe AS (SELECT e.* FROM e JOIN f USING (item)),
+     sets AS (SELECT [item] AS s, support FROM f
+              UNION ALL
+              SELECT [x.item, y.item], count(*) FROM pe x JOIN pe y ON x.line_id = y.line_id AND x.item < y.item
+              GROUP BY x.item, y.item HAVING count(*) * 100 >= (SELECT n FROM n)
+              UNION ALL
+              SELECT [x.item, y.item, z.item], count(*) FROM pe x JOIN pe y ON x.line_id = y.line_id AND x.item < y.item
+              JOIN pe z ON x.line_id = z.line_id AND y.item < z.item
+              GROUP BY x.item, y.item, z.item HAVING count(*) * 100 >= (SELECT n FROM n)),
+     r AS (SELECT s, support, unnest(s) AS y FROM sets WHERE len(s) > 1)
+SELECT l.s AS antecedent, r.y AS consequent, CAST(r.support AS BIGINT) AS support,
+       r.support / l.support AS confidence, r.support / l.support * n.n / f.support AS lift
+FROM r JOIN sets l ON l.s = list_filter(r.s, lambda i: i <> r.y) JOIN f ON f.item = r.y CROSS JOIN n
+"""
+
+
 def export_rule_lines(spark: SparkSession, data_dir: str, min_support: int = 2) -> DataFrame:
-    """Rules of the basket lines written as ``a->b,confidence`` lines in key order."""
+    """Rules of the basket lines written as ``a->b,confidence`` lines, both rules of a pair side by side.
+
+    Pairs come in text order of ``a_b``, the smaller item first; ``a->b`` precedes ``b->a``.
+    """
     b = _mining_baskets(spark, data_dir)
     rules = ru.association_rules(b, min_support, supports=_saved_items(b, "export_rule_lines", min_support))
-    lines = rules.select(
-        _rule_line().alias("line"),
-        utf16_key(F.concat_ws("_", "antecedent", "consequent")).alias("_key"),
-    )
-    return exported_lines(spark, lines, "export_rule_lines", [F.col("_key")])
+    key = {c: utf16_key(F.col(c).cast("string")) for c in ("antecedent", "consequent")}
+    forward = key["antecedent"] < key["consequent"]
+    pair = F.when(forward, F.concat_ws("_", "antecedent", "consequent")).otherwise(F.concat_ws("_", "consequent", "antecedent"))
+    lines = rules.select(_rule_line().alias("line"), utf16_key(pair).alias("_pair"), (~forward).alias("_back"))
+    return exported_lines(spark, lines, "export_rule_lines", [F.col("_pair"), F.col("_back")])
 
 
 def cooccurrence_share(spark: SparkSession, data_dir: str, min_support: int = 2) -> DataFrame:

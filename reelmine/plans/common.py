@@ -27,10 +27,15 @@ def saved_table(spark: SparkSession, df: DataFrame, job: str | None = None, path
 def exported_lines(
     spark: SparkSession, df: DataFrame, job: str, order_by: list | None = None, path: str | None = None
 ) -> DataFrame:
-    """Write the ``line`` column of ``df`` as text to a new folder; return its lines."""
+    """Write the ``line`` column of ``df`` as text to a new folder; return its lines, in order if ``order_by`` is given."""
     path = path or new_run_dir(spark, job)
     write_lines(df, path, "line", order_by)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    lines = spark.read.text(path)
+    if order_by:
+        # Spark reads part files by size, so their order is restored from name, offset and row.
+        name = F.col("_metadata.file_name")
+        lines = lines.orderBy(F.length(name), name, "_metadata.file_block_start", F.monotonically_increasing_id())
+    return lines.select(F.col("value").alias("line"))
 
 
 # SQL fragments shared by the result statements of several jobs (DuckDB dialect,

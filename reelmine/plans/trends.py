@@ -178,6 +178,28 @@ FROM ({RANKED_MOVIES_BY_GENRE_PERIOD_SQL}) WHERE rank = 1
 """
 
 
+def winner_revisions(spark: SparkSession, data_dir: str, years: int = 3) -> DataFrame:
+    """Genre and period winners as they stood when the period closed, and as they stand with all late ratings."""
+    ratings = tb.ratings(spark, data_dir, "movie_id", "rating", "rated_epoch", "received_at")
+    return tr.winner_revisions(ratings, tb.movie_genres(spark, data_dir), tb.movie_titles(spark, data_dir), years)
+
+
+WINNER_REVISIONS_SQL = f"""
+WITH r AS (SELECT movie_id, rating, {SQL_PERIOD} AS period, received_at FROM ratings
+           WHERE movie_id IS NOT NULL AND rated_epoch IS NOT NULL AND rating IS NOT NULL),
+     g AS (SELECT DISTINCT * FROM ({SQL_GENRES}) WHERE genre IS NOT NULL),
+     t AS ({SQL_TITLES}),
+     first AS (SELECT genre, period, movie_id, avg(rating) AS mean,
+                      row_number() OVER (PARTITION BY genre, period ORDER BY avg(rating) DESC, title, movie_id) AS place
+               FROM r JOIN g USING (movie_id) JOIN t USING (movie_id)
+               WHERE received_at < make_timestamp(period + 3, 1, 1, 0, 0, 0) GROUP BY genre, period, movie_id, title)
+SELECT w.genre, w.period, f.movie_id AS first_movie_id, f.mean AS first_avg_rating, w.movie_id, w.avg_rating,
+       f.movie_id IS DISTINCT FROM w.movie_id AS changed
+FROM ({TOP_RATED_BY_GENRE_PERIOD_SQL}) w
+LEFT JOIN first f ON f.genre = w.genre AND f.period = w.period AND f.place = 1
+"""
+
+
 def user_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows per user and genre: a taste profile."""
     return tr.user_genre_counts(
