@@ -2,8 +2,10 @@
 
 Mining works level by level over baskets cut to their frequent
 items and sorted. Level 1 counts items; level 2 counts the pairs of each
-basket (every position with the items after it); level 3 extends each
-frequent pair found in a basket by the items after it; from level 4 on,
+basket (every position with the items after it); level 3, if it is the last,
+gathers the baskets of each item and counts the pairs they share, all at once
+by a matrix product; otherwise it extends each frequent pair found in a basket
+by the items after it; from level 4 on,
 rows saved with the previous level, ``(set_id, rest)`` for each basket
 holding a frequent itemset, are extended by one item of their rest. Each
 itemset of a basket is built once, in sorted order, so a count is a count of
@@ -22,6 +24,8 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +37,11 @@ from reelmine.sources import fs
 
 ITEMSET_COLUMNS = ("size", "itemset", "support")
 
+# Baskets of one item whose shared pairs one task counts; baskets and items of one matrix product.
+GROUP_BASKETS = 20_000
+BLOCK_BASKETS = 4000
+BLOCK_ITEMS = 2000
+
 
 def _tails(pruned: DataFrame) -> DataFrame:
     """(item_a, tail) rows: each basket item with the sorted items after it."""
@@ -177,6 +186,63 @@ def _pair_frontier(coded: DataFrame, pairs: DataFrame) -> DataFrame:
     ).filter(F.size("rest") > 0)
 
 
+def shared_pairs(lists: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(b, c, count): the pairs of items that at least ``least`` of the ``lists`` hold together.
+
+    Each list has distinct items. Membership is a matrix of zeros and ones, and
+    the product with itself counts all pairs; wide matrices are multiplied in blocks.
+    """
+    items, at, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    kept = counts >= least
+    column, items, inside = np.cumsum(kept) - 1, items[kept], kept[at]
+    row, at = row[inside], column[at[inside]]
+
+    def members(start: int, first: int) -> np.ndarray:
+        """Which items from ``start`` on are in the baskets from ``first`` on."""
+        block = np.zeros((min(BLOCK_BASKETS, len(lists) - first), min(BLOCK_ITEMS, len(items) - start)), np.float32)
+        mine = (at >= start) & (at < start + BLOCK_ITEMS) & (row >= first) & (row < first + BLOCK_BASKETS)
+        block[row[mine] - first, at[mine] - start] = 1
+        return block
+
+    found = []
+    for i in range(0, len(items), BLOCK_ITEMS):
+        for j in range(i, len(items), BLOCK_ITEMS):
+            together = sum(members(i, k).T @ members(j, k) for k in range(0, len(lists), BLOCK_BASKETS))
+            if i == j:
+                together = np.triu(together, 1)
+            b, c = np.nonzero(together >= least)
+            found.append((items[b + i], items[c + j], together[b, c].astype(np.int64)))
+    if not found:
+        return items, items, items
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _triples_level(coded: DataFrame, singles: DataFrame, codes: DataFrame, s: int, small: bool) -> DataFrame:
+    """Level 3 as a last level: for each item, the pairs shared by the later items of its baskets.
+
+    An item in very many baskets is dealt to several tasks, whose counts are
+    added up before the threshold applies.
+    """
+    tails = position_tails(coded, keep=[ROW]).filter(F.size("tail") > 1).select(ROW, F.col("item_a").alias("a"), "tail")
+    parts = singles.select(F.col("set_id").alias("a"), F.ceil(F.col("support") / GROUP_BASKETS).alias("parts"))
+    dealt = lookup_join(tails, parts, "a", checked=small).withColumn("part", F.pmod(F.xxhash64(ROW), F.col("parts")))
+
+    def counted(rows: DataFrame, least: int) -> DataFrame:
+        def count(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+            b, c, support = shared_pairs(group["tail"].tolist(), least)
+            return pd.DataFrame({"a": key[0], "b": b, "c": c, "support": support})
+
+        return rows.groupBy("a", "part").applyInPandas(count, "a bigint, b bigint, c bigint, support bigint")
+
+    split = counted(dealt.filter(F.col("parts") > 1), 1).groupBy("a", "b", "c").agg(F.sum("support").alias("support"))
+    triples = counted(dealt.filter(F.col("parts") <= 1), s).unionByName(split.filter(F.col("support") >= s))
+    for c in ("a", "b", "c"):
+        triples = decode_codes(triples, codes, c, f"text_{c}", small)
+    ordered = F.when(F.col("text_b") < F.col("text_c"), F.array("text_a", "text_b", "text_c")).otherwise(F.array("text_a", "text_c", "text_b"))
+    return triples.select(F.lit(3).cast("int").alias("size"), ordered.alias("itemset"), "support")
+
+
 def _next_level(
     frontier: DataFrame, previous: DataFrame, codes: DataFrame, small: bool, size: int, s: int, with_frontier: bool
 ):
@@ -229,8 +295,9 @@ def mine_levels(
     baskets.
 
     Level 1 counts items; level 2 counts pairs straight from the baskets cut
-    to frequent items; level 3 extends the frequent pairs found in those
-    baskets; from level 4 on, the rows saved with the previous level are
+    to frequent items; level 3 counts the pairs shared by an item's baskets or,
+    if more levels follow, extends the frequent pairs found in the baskets; from
+    level 4 on, the rows saved with the previous level are
     extended by one item each. Rows to extend are only saved when another
     level will read them. Mining stops at the first empty level.
     Levels already committed under ``state_dir`` are reused, so calling this
@@ -266,6 +333,8 @@ def mine_levels(
             small = fits_broadcast(codes)
         if n == 1:
             counted, build = _pairs_level(coded_baskets(baskets, codes, small), codes, s, small), None
+        elif n == 2 and not more_after(3):
+            counted, build = _triples_level(coded_baskets(baskets, codes, small), store.itemsets(1), codes, s, small), None
         else:
             if n == 2:
                 frontier = _pair_frontier(coded_baskets(baskets, codes, small), store.itemsets(2))

@@ -1,7 +1,9 @@
 import itertools
 import os
 import random
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
@@ -216,3 +218,48 @@ def test_recommendations_match_brute_force(spark):
         top = sorted(best.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
         want += [(u, m, v, i + 1) for i, (m, v) in enumerate(top)]
     assert got == sorted(want)
+
+
+def test_shared_pairs_in_blocks(monkeypatch):
+    rng = np.random.default_rng(3)
+    lists = [rng.permutation(40)[: rng.integers(0, 25)] * 7 for _ in range(30)]
+    want = {}
+    for x in lists:
+        for b, c in combinations(sorted(x.tolist()), 2):
+            want[b, c] = want.get((b, c), 0) + 1
+    for baskets, items in ((4000, 2000), (7, 9)):
+        monkeypatch.setattr(its, "BLOCK_BASKETS", baskets)
+        monkeypatch.setattr(its, "BLOCK_ITEMS", items)
+        for least in (1, 3, 99):
+            got = {(b, c): n for b, c, n in zip(*(x.tolist() for x in its.shared_pairs(lists, least)))}
+            assert got == {p: n for p, n in want.items() if n >= least}
+
+
+def test_third_level_is_the_same_as_last_and_as_middle_level(spark, tmp_out, monkeypatch):
+    rng = random.Random(8)
+    data = [(i, [str(x) for x in rng.sample(range(5, 17), rng.randint(0, 9))]) for i in range(60)]
+    df = spark.createDataFrame(data, "basket_id long, items array<string>")
+    deep = rows(its.mine_levels(df, 4, 4, f"{tmp_out}/deep").filter("size <= 3"))
+    assert rows(its.mine_levels(df, 4, 3, f"{tmp_out}/last")) == deep and any(r[0] == 3 for r in deep)
+    monkeypatch.setattr(its, "GROUP_BASKETS", 5)
+    assert rows(its.mine_levels(df, 4, 3, f"{tmp_out}/split")) == deep
+
+
+def test_multi_item_rules_equal_brute_force(spark, tmp_out):
+    rng = random.Random(9)
+    data = [set(rng.sample("abcdefg", rng.randint(0, 5))) for _ in range(40)]
+    df = spark.createDataFrame([(i, sorted(b)) for i, b in enumerate(data)], "basket_id long, items array<string>")
+    support = lambda x: sum(set(x) <= b for b in data)
+    want = {}
+    for k in (2, 3, 4):
+        for x in combinations("abcdefg", k):
+            if support(x) >= 3:
+                for y in x:
+                    left = tuple(i for i in x if i != y)
+                    c = support(x) / support(left)
+                    want[left, y] = (support(x), pytest.approx(c), pytest.approx(c * 40 / support(y)))
+    mined = its.mine_levels(df, 3, 4, f"{tmp_out}/state")
+    got = {(tuple(r.antecedent), r.consequent): (r.support, r.confidence, r.lift) for r in ru.multi_item_rules(mined, 40).collect()}
+    assert got == want
+    single = {(a[0], c): v[:2] for (a, c), v in got.items() if len(a) == 1}
+    assert single == {(r.antecedent, r.consequent): (r.support, r.confidence) for r in ru.association_rules(df, 3).collect()}

@@ -16,6 +16,7 @@ from reelmine.operators import models as mo
 from reelmine.operators import rules as ru
 from reelmine.operators import trends as tr
 from reelmine.plans import baskets as bp
+from reelmine.plans.common import exported_lines
 from reelmine.plans import insights as ins
 from reelmine.plans import trends as tp
 from reelmine.sources import tables as tb
@@ -50,9 +51,16 @@ def test_rule_lines_round_trip(spark, small_dir):
     assert got == {(r.antecedent, r.consequent): r.confidence for r in rules.collect()}
 
 
-def test_genre_lines_are_written_in_key_order(spark, small_dir, tmp_out):
-    from reelmine.plans.common import exported_lines
+def test_rule_lines_return_pair_by_pair_from_several_files(spark, small_dir):
+    df = bp.export_rule_lines(spark, small_dir)
+    pairs = [line.rsplit(",", 1)[0].split("->") for line in (r.line for r in df.collect())]
+    assert pairs == sorted(pairs, key=lambda p: ("_".join(sorted(p)), p[0] > p[1])) and len(pairs) > 100
+    small = spark.createDataFrame([(i, f"{i:03}") for i in range(300)], "k int, line string").repartition(5)
+    lines = exported_lines(spark, small, "ordered_lines", [F.col("k")])
+    assert [r.line for r in lines.collect()] == [f"{i:03}" for i in range(300)]
+
 
+def test_genre_lines_are_written_in_key_order(spark, small_dir, tmp_out):
     counts = tr.genre_period_counts(_ratings(spark, small_dir), tb.movie_genres(spark, small_dir))
     lines = counts.select(
         F.concat_ws(",", "genre", F.col("period").cast("string"), F.col("n_ratings").cast("string")).alias("line"),
