@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.text import java_double_text, utf16_key
 from reelmine.operators import baskets as bk
+from reelmine.operators import closed
 from reelmine.operators import itemsets as its
 from reelmine.operators import rules as ru
 from reelmine.plans.common import SQL_BASKETS, SQL_PERIOD, SQL_USER_MOVIES, exported_lines, saved_table
@@ -237,6 +238,14 @@ def write_itemset_levels(
     )
 
 
+def all_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: int = 3) -> DataFrame:
+    """Every frequent itemset of any size, in short: the largest of those found in the same baskets stands for all.
+
+    A set is frequent if one of the rows contains it; its support is the highest among them.
+    """
+    return closed.closed_itemsets(_mining_baskets(spark, data_dir), min_support)
+
+
 def frequent_itemsets_from_ratings(
     spark: SparkSession, data_dir: str, min_support: int = 2, max_size: int = 2
 ) -> DataFrame:
