@@ -19,6 +19,7 @@ from reelmine.operators import baskets as bk
 from reelmine.operators import closed
 from reelmine.operators import itemsets as its
 from reelmine.operators import rules as ru
+from reelmine.operators import sessions
 from reelmine.plans.common import SQL_BASKETS, SQL_PERIOD, SQL_USER_MOVIES, exported_lines, saved_table
 from reelmine.session import new_run_dir
 from reelmine.sources import tables as tb
@@ -76,6 +77,21 @@ FROM ratings WHERE movie_id IS NOT NULL GROUP BY user_id
 """
 
 
+def rating_sessions(spark: SparkSession, data_dir: str, gap_days: float = 7) -> DataFrame:
+    """One basket of movies per session: a user's ratings without a pause of more than ``gap_days``."""
+    return sessions.rating_sessions(tb.ratings(spark, data_dir, "user_id", "movie_id", "rated_epoch"), gap_days)
+
+
+RATING_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT user_id, rated_epoch, movie_id FROM ratings WHERE movie_id IS NOT NULL AND rated_epoch IS NOT NULL),
+     p AS (SELECT *, coalesce(rated_epoch - lag(rated_epoch) OVER (PARTITION BY user_id ORDER BY rated_epoch) > 7 * 86400, true) AS fresh FROM e),
+     s AS (SELECT *, sum(CAST(fresh AS INTEGER)) OVER (PARTITION BY user_id ORDER BY rated_epoch, NOT fresh, movie_id ROWS UNBOUNDED PRECEDING) AS session FROM p)
+SELECT user_id, min(rated_epoch) AS started, max(rated_epoch) AS ended, list_sort(list(DISTINCT movie_id)) AS movie_ids,
+       CAST(count(DISTINCT movie_id) AS INTEGER) AS n_items
+FROM s GROUP BY user_id, session
+"""
+
+
 def read_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basket lines parsed into line_id, basket_id and items."""
     return line_baskets(spark, data_dir)
