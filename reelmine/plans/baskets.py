@@ -18,6 +18,7 @@ from reelmine.functions.text import java_double_text, utf16_key
 from reelmine.operators import baskets as bk
 from reelmine.operators import closed
 from reelmine.operators import itemsets as its
+from reelmine.operators import patterns
 from reelmine.operators import rules as ru
 from reelmine.operators import sessions
 from reelmine.plans.common import SQL_BASKETS, SQL_PERIOD, SQL_USER_MOVIES, exported_lines, saved_table
@@ -92,6 +93,21 @@ FROM s GROUP BY user_id, session
 """
 
 
+def _share_of(share: float, n: int) -> int:
+    """The least whole number that is at least ``share`` of ``n``, the share taken as the decimal it is written as."""
+    return math.ceil(Fraction(str(share)) * n)
+
+
+def rating_order_patterns(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
+    """Movies that users tend to rate one after another, as patterns of any length.
+
+    A pattern counts if at least two users and ``min_share`` of all follow it.
+    """
+    times = saved_table(spark, patterns.first_times(tb.ratings(spark, data_dir, "user_id", "movie_id", "rated_epoch")), "rating_order_patterns")
+    n = times.select("user_id").distinct().count()
+    return patterns.rating_order_patterns(times, max(2, _share_of(min_share, n)))
+
+
 def read_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basket lines parsed into line_id, basket_id and items."""
     return line_baskets(spark, data_dir)
@@ -443,7 +459,7 @@ def multi_item_rules(spark: SparkSession, data_dir: str, min_share: float = 0.01
     run = new_run_dir(spark, "multi_item_rules")
     baskets = _mining_baskets(spark, data_dir)
     n = baskets.count()
-    mined = its.mine_levels(baskets, math.ceil(Fraction(str(min_share)) * n), max_size, f"{run}/state")
+    mined = its.mine_levels(baskets, _share_of(min_share, n), max_size, f"{run}/state")
     return saved_table(spark, ru.multi_item_rules(mined, n), path=f"{run}/rules")
 
 
