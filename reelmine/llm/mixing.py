@@ -164,6 +164,7 @@ def sample_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = No
 
 def measured(docs: DataFrame) -> DataFrame:
     """doc_id, source, lang, topic and n_words of every document, saved so that texts are read once."""
+    docs = docs.select("doc_id", "text", "source", "lang")
     return saved(with_topics(docs, train_topics(docs)).select("doc_id", *MARGINS, "n_words"), "measures")
 
 

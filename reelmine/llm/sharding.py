@@ -1,8 +1,8 @@
 """Shards of bounded size by extendible hashing.
 
 A shard is a prefix of the bits of a document id's hash. All documents start in
-buckets of few bits; only a bucket over the byte limit is split on its next
-bit, and its halves again, until each fits. Adding documents later splits the
+one bucket; only a bucket over the byte limit is split on its next bit, and its
+halves again, until each fits. Adding documents later splits the
 buckets that overflow and leaves all others as they are.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.llm.saved import saved
@@ -25,18 +25,16 @@ def prefix(code: Column, depth: Column | int, bits: int = HASH_BITS) -> Column:
 
 
 def fitting_depths(cells: DataFrame, low: int, high: int, max_bytes: int) -> DataFrame:
-    """For each cell (cell: a number of ``high`` bits, bytes) the least depth whose bucket fits; null if none does.
-
-    Buckets of ``low`` bits hold few cells, so no group grows with the data.
-    """
-    levels = cells.select("cell", "bytes", F.explode(F.sequence(F.lit(low), F.lit(high))).alias("depth"))
-    bucket = Window.partitionBy("depth", prefix(F.col("cell"), F.col("depth"), high))
-    sizes = levels.withColumn("size", F.sum("bytes").over(bucket))
-    return sizes.groupBy("cell").agg(F.min(F.when(F.col("size") <= max_bytes, F.col("depth"))).alias("depth"))
+    """For each cell (cell: a number of ``high`` bits, bytes) the least depth from ``low`` on whose bucket fits; null if none does."""
+    bucket = prefix(F.col("cell"), F.col("depth"), high).alias("bucket")
+    levels = cells.select("cell", "bytes", F.explode(F.sequence(F.lit(low), F.lit(high))).alias("depth")).select("cell", "bytes", "depth", bucket)
+    fits = levels.groupBy("depth", "bucket").agg(F.sum("bytes").alias("size")).where(F.col("size") <= max_bytes).select("depth", "bucket")
+    least = levels.select("cell", "depth", "bucket").join(fits, ["depth", "bucket"]).groupBy("cell").agg(F.min("depth").alias("depth"))
+    return cells.select("cell").join(least, "cell", "left")
 
 
 def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", size: Column | None = None) -> DataFrame:
-    """``docs`` with a ``shard``: the bits of its hash prefix, "" if all fit into one.
+    """``docs`` with a ``shard``, which replaces a column of that name: the bits of its hash prefix, "" if all fit into one.
 
     ``size`` gives a row's bytes; by default those of ``text`` in UTF-8, null
     counting as empty. Rows with equal keys, null included, stay together, so
@@ -47,9 +45,9 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", size: Co
     rows = docs.select(code.alias("code"), size.alias("bytes"))
     total = rows.agg(F.sum("bytes")).first()[0] or 0
     middle = math.ceil(math.log2(max(total / max_bytes, 1)))
-    low, high = max(middle - 3, 0), min(middle + 6, HASH_BITS - 1)
+    high = min(middle + 4, HASH_BITS - 1)
     cells = rows.groupBy(prefix(F.col("code"), high).alias("cell")).agg(F.sum("bytes").alias("bytes"))
-    depths = saved(fitting_depths(cells, low, high, max_bytes), "shard_depths")
+    depths = saved(fitting_depths(cells, 0, high, max_bytes), "shard_depths")
     coded = docs.withColumns({"_code": code, "_cell": prefix(code, high)})
     placed = lookup_join(coded, depths.withColumnsRenamed({"cell": "_cell", "depth": "_depth"}), "_cell")
     crowded = depths.where("depth is null").select("cell")
@@ -59,7 +57,7 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", size: Co
         deeper = fitting_depths(single, high + 1, HASH_BITS, max_bytes).select(F.col("cell").alias("_code"), F.coalesce("depth", F.lit(HASH_BITS)).alias("_deeper"))
         placed = lookup_join(placed, saved(deeper, "shard_depths"), "_code", "left").withColumn("_depth", F.coalesce("_depth", "_deeper"))
     bits = F.lpad(F.conv(prefix(F.col("_code"), F.col("_depth")).cast("string"), 10, 2), F.col("_depth"), F.lit("0"))
-    return placed.select(*(docs[c] for c in docs.columns), F.when(F.col("_depth") == 0, "").otherwise(bits).alias("shard"))
+    return placed.withColumn("shard", F.when(F.col("_depth") == 0, "").otherwise(bits)).select(*dict.fromkeys([*docs.columns, "shard"]))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

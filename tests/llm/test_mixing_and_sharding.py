@@ -35,7 +35,7 @@ def test_each_of_many_sources_is_balanced(spark):
 
 
 def test_measures_of_odd_texts(make_docs):
-    got = {r.doc_id: r for r in measured(make_docs([None, "", "one two", "word " * 9000, "one two"], extra=True)).collect()}
+    got = {r.doc_id: r for r in measured(make_docs([None, "", "one two", "word " * 9000, "one two"], extra=True).selectExpr("*", "1 AS topic", "2 AS n_words")).collect()}
     assert [got[i].n_words for i in range(5)] == [0, 0, 2, 9000, 2] and got[2].topic == got[4].topic
     assert measured(make_docs([])).count() == 0
 
@@ -56,6 +56,20 @@ def test_shards_fit_and_split_only_when_needed(make_docs, limit):
     assert all(sum(n for s, n in size.items() if s.startswith(p[:-1])) > limit for p in shards if p)
 
 
+@pytest.mark.parametrize("huge", [0, 200_000])
+def test_shards_equal_a_directory_split_one_bit_at_a_time(make_docs, huge):
+    docs = make_docs(["x" * 50] * 300 + ["y" * huge]).selectExpr("*", "1 AS shard", "2 AS bucket", "3 AS cell", "4 AS size")
+    codes = {r.doc_id: (f"{r.h % 2**64:064b}"[:63], len(r.text)) for r in docs.selectExpr("doc_id", "text", "xxhash64(doc_id) AS h").collect()}
+
+    def split(bits, members):
+        if sum(n for _, n in members.values()) <= 1500 or len(bits) == 63:
+            return {i: bits for i in members}
+        return {i: s for b in "01" for i, s in split(bits + b, {i: m for i, m in members.items() if m[0][len(bits)] == b}).items()}
+
+    got = assign_shards(docs, 1500)
+    assert got.columns == docs.columns and {r.doc_id: r.shard for r in got.collect()} == split("", codes)
+
+
 def test_repeated_ids_and_written_shards(spark, make_docs, tmp_out):
     docs = make_docs([(1, "a" * 50)] * 5 + [(i, "b" * 50) for i in range(2, 30)] + [(None, "c")])
     sharded = assign_shards(docs, 200)
