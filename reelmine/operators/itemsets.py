@@ -401,20 +401,29 @@ def leave_one_out(itemset: str = "itemset"):
     return F.transform(F.col(itemset), lambda x: F.array_remove(F.col(itemset), x))
 
 
-def candidate_itemsets(given: DataFrame) -> DataFrame:
+def candidate_itemsets(given: DataFrame, block: int = 1000) -> DataFrame:
     """Distinct (n+1)-sets formed as the union of two given n-sets.
 
     Two n-sets have an (n+1)-item union exactly when they share n-1 items,
     so sets are matched on their (n-1)-subsets with an equi-join instead of
-    comparing every pair of sets.
+    comparing every pair of sets. Sets of a popular subset (for n = 1 all sets
+    share the empty one) are dealt to blocks of about ``block`` sets, and each
+    pair of blocks is matched on a key of its own, so that many tasks share them.
     """
     sets = given.select(F.sort_array("itemset").alias("itemset")).distinct()
     n_plus_1 = F.size(F.array_union("a", "b"))
     subs = sets.select("itemset", F.explode(leave_one_out()).alias("sub"))
-    a = subs.select("sub", F.col("itemset").alias("a"))
-    b = subs.select("sub", F.col("itemset").alias("b"))
+    popular = subs.groupBy("sub").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")).filter(F.col("blocks") > 1)
+    dealt = lookup_join(subs, popular, "sub", "left").withColumn("own", F.coalesce(F.pmod(F.xxhash64("itemset"), "blocks"), F.lit(0)).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)).alias("other")
+    keyed = dealt.select("sub", "itemset", "own", other).select(
+        "sub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "itemset"
+    )
+    a = keyed.withColumnsRenamed({"itemset": "a", "own": "own_a"})
+    b = keyed.withColumnsRenamed({"itemset": "b", "own": "own_b"})
     return (
-        a.join(b, "sub")
+        a.join(b, ["sub", "low", "high"])
+        .filter((F.col("low") == F.col("high")) | (F.col("own_a") != F.col("own_b")))
         .filter(F.col("a") < F.col("b"))
         .filter(n_plus_1 == F.size("a") + 1)
         .select(F.sort_array(F.array_union("a", "b")).alias("itemset"))

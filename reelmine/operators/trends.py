@@ -151,10 +151,12 @@ def resolve_titles(titles: DataFrame) -> DataFrame:
 def item_genre_period_stats(
     ratings: DataFrame, genres: DataFrame, titles: DataFrame, years: int = 3, tz: str = "UTC"
 ) -> DataFrame:
-    """Rating sum and count per (genre, period, titled movie).
+    """Rating sum, count and mean per (genre, period, titled movie).
 
     Only movies with a usable title (see :func:`resolve_titles`) and genres
-    take part. A label listed twice doubles the movie's values in that genre.
+    take part. A label listed twice doubles the movie's sum and count in that
+    genre. The mean is taken before that, so that a movie has exactly the same
+    mean under all its labels.
     """
     stats = rated_item_period_stats(ratings, years, tz).join(resolve_titles(titles), "movie_id")
     return stats.join(genre_occurrences(genres), "movie_id").select(
@@ -164,6 +166,7 @@ def item_genre_period_stats(
         "title",
         (F.col("rating_sum") * F.col("n_occ")).alias("rating_sum"),
         (F.col("n_ratings") * F.col("n_occ")).alias("n_ratings"),
+        (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"),
     )
 
 
@@ -173,18 +176,9 @@ def _id_order(df: DataFrame, col: str) -> list[Column]:
     return [F.col(col)]
 
 
-def _with_means(stats: DataFrame, *keep: str) -> tuple[DataFrame, list[Column]]:
-    """Movies with their mean rating (and ``keep``), and the order that puts the best first."""
-    means = stats.select(
-        *keep,
-        "genre",
-        "period",
-        "movie_id",
-        "title",
-        "n_ratings",
-        (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"),
-    )
-    return means, [F.col("avg_rating").desc(), utf16_key("title"), *_id_order(stats, "movie_id")]
+def _best_first(stats: DataFrame) -> list[Column]:
+    """The order that puts the best-rated movie first."""
+    return [F.col("avg_rating").desc(), utf16_key("title"), *_id_order(stats, "movie_id")]
 
 
 def ranked_movies(stats: DataFrame) -> DataFrame:
@@ -194,8 +188,8 @@ def ranked_movies(stats: DataFrame) -> DataFrame:
     Means are compared exactly, never rounded. Ranks are 1..n with no gaps.
     A cell is sorted by several tasks, since it grows with the catalog.
     """
-    means, order = _with_means(stats)
-    return ranked(means, ["genre", "period"], order)
+    means = stats.select("genre", "period", "movie_id", "title", "n_ratings", "avg_rating")
+    return ranked(means, ["genre", "period"], _best_first(stats))
 
 
 def top_rated(stats: DataFrame) -> DataFrame:
@@ -204,8 +198,7 @@ def top_rated(stats: DataFrame) -> DataFrame:
     ``rank == 1`` over a row-number window lets Spark cut each cell to its
     best row before the shuffle (a window group limit).
     """
-    means, order = _with_means(stats)
-    best = means.withColumn("rank", F.row_number().over(Window.partitionBy("genre", "period").orderBy(*order)))
+    best = stats.withColumn("rank", F.row_number().over(Window.partitionBy("genre", "period").orderBy(*_best_first(stats))))
     return best.filter(F.col("rank") == 1).select(
         "period", "genre", "avg_rating", "movie_id", "title"
     )
@@ -254,14 +247,13 @@ def winner_revisions(ratings: DataFrame, genres: DataFrame, titles: DataFrame, y
     cells = stats.join(resolve_titles(titles), "movie_id").join(genre_occurrences(genres), "movie_id")
     states = F.array(
         *(
-            F.struct(F.lit(final).alias("final"), (F.col(total) * F.col("n_occ")).alias("rating_sum"), (F.col(n) * F.col("n_occ")).alias("n_ratings"))
+            F.struct(F.lit(final).alias("final"), F.try_divide(F.col(total), F.col(n)).alias("avg_rating"))
             for final, total, n in ((False, "sum_first", "n_first"), (True, "sum", "n"))
         )
     )
-    known = cells.select("genre", "period", "movie_id", "title", F.inline(states)).filter(F.col("n_ratings") > 0)
-    means, order = _with_means(known, "final")
-    place = F.row_number().over(Window.partitionBy("genre", "period", "final").orderBy(*order))
-    best = means.withColumn("place", place).filter(F.col("place") == 1)
+    known = cells.select("genre", "period", "movie_id", "title", F.inline(states)).filter(F.col("avg_rating").isNotNull())
+    place = F.row_number().over(Window.partitionBy("genre", "period", "final").orderBy(*_best_first(known)))
+    best = known.withColumn("place", place).filter(F.col("place") == 1)
 
     def winner(column: str, final: bool) -> Column:
         return F.max(F.when(F.col("final") == final, F.col(column)))

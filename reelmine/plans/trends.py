@@ -137,7 +137,7 @@ def _item_genre_stats(spark: SparkSession, data_dir: str, years: int) -> DataFra
 
 def item_genre_period_stats(spark: SparkSession, data_dir: str, years: int = 3) -> DataFrame:
     """Rating sum and count per genre, period and titled movie."""
-    return _item_genre_stats(spark, data_dir, years)
+    return _item_genre_stats(spark, data_dir, years).drop("avg_rating")
 
 
 _ITEM_GENRE_STATS_CTE = f"""

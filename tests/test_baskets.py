@@ -102,6 +102,16 @@ def test_candidates_and_pruning(spark):
     assert rows(its.prune_candidates(its.candidate_itemsets(given3), given3)) == [([1, 2, 3],)]
 
 
+def test_candidates_of_popular_items_are_the_same_in_blocks(spark):
+    sets = [[i] for i in range(30)]
+    given = spark.createDataFrame([(s,) for s in sets], "itemset array<bigint>")
+    assert rows(its.candidate_itemsets(given, block=4)) == [([a, b],) for a in range(30) for b in range(a + 1, 30)]
+    pairs = [[0, i] for i in range(1, 25)] + [[i, i + 1] for i in range(1, 9)]
+    given = spark.createDataFrame([(s,) for s in pairs], "itemset array<bigint>")
+    expected = {tuple(sorted({*a, *b})) for a in pairs for b in pairs if len({*a, *b}) == 3}
+    assert [tuple(r[0]) for r in rows(its.candidate_itemsets(given, block=5))] == sorted(expected)
+
+
 def test_itemset_support(spark):
     r = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (3, 3)], "user_id bigint, movie_id bigint")
     b = spark.createDataFrame([(10, [2, 1, 1]), (11, [3, 9]), (12, []), (13, None), (14, [3])], "bundle_id bigint, movie_ids array<bigint>")

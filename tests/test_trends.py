@@ -56,6 +56,13 @@ def test_repeated_label_counts_twice(spark):
     assert rows(ranked.select("avg_rating", "rank")) == [(4.0, 1)]
 
 
+def test_a_label_listed_often_leaves_the_mean_exact(spark):
+    ratings = [f"{u},1,{x},1112489921" for u, x in enumerate(("3.333", "0.1", "0.7"))]
+    r, g, t = _parse(spark, ratings, ["1,A,A,A,B"], ["1,X"])
+    means = {x.genre: x.avg_rating for x in tr.top_rated(tr.item_genre_period_stats(r, g, t)).collect()}
+    assert means["A"] == means["B"]
+
+
 def test_title_choice_and_untitled_movies(spark):
     r, g, t = _parse(spark, ["1,1,4.0,1112489921", "1,2,5.0,1112489921"], ["1,X", "2,X"], ["1,B", "1,A", "2,"])
     assert rows(tr.resolve_titles(t)) == [("1", "A")]
