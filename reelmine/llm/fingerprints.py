@@ -18,6 +18,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.operators.joins import lookup_join
+
 BITS = 128
 # One bit in each half of a 64-bit number; a half holds votes up to 2^32.
 PAIR = 0x0000000100000001
@@ -85,3 +87,16 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 6) -> Dat
     asked = tables(queries).withColumnsRenamed({"high": "query_high", "low": "query_low"})
     apart = distance(F.col("query_high"), F.col("query_low"), F.col("high"), F.col("low"))
     return asked.join(tables(prints), "key").withColumn("distance", apart).where(F.col("distance") <= radius).drop("key").distinct()
+
+
+def with_neighbours(asked: DataFrame, prints: DataFrame, radius: int = 6, name: str = "n_near") -> DataFrame:
+    """``asked`` (with columns high and low) and the number of rows of ``prints`` within ``radius`` of each, as ``name``.
+
+    Rows with equal fingerprints all count. A null fingerprint has no
+    neighbours: 0.
+    """
+    found = within_radius(asked, prints, radius)
+    copies = prints.groupBy("high", "low").agg(F.count(F.lit(1)).alias("_copies"))
+    near = found.join(copies, ["high", "low"]).groupBy("query_high", "query_low").agg(F.sum("_copies").alias("_near"))
+    counted = lookup_join(asked, near.withColumnsRenamed({"query_high": "high", "query_low": "low"}), ["high", "low"], "left")
+    return counted.select(*(c for c in asked.columns if c != name), F.coalesce("_near", F.lit(0)).alias(name))

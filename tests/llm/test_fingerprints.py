@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from reelmine.llm.fingerprints import BITS, as_text, distance, fingerprints, likeness, within_radius
+from reelmine.llm.fingerprints import BITS, as_text, distance, fingerprints, likeness, with_neighbours, within_radius
 
 
 def prints(df):
@@ -36,6 +36,13 @@ def test_radius_search_equals_brute_force(spark):
     assert got == {(*halves(a), *halves(b), apart(a, b)) for a in numbers for b in numbers if apart(a, b) <= 6}
 
 
+def test_neighbours_count_every_row(spark):
+    df = spark.createDataFrame([(1, 0, 0), (2, 0, 0), (3, 0, 7), (4, 0, 127), (5, 0, 255), (6, -1, -1), (7, None, None)], "n_near int, high bigint, low bigint")
+    asked = df.selectExpr("n_near AS id", "n_near", "high", "low")
+    got = {r.id: r.n_near for r in with_neighbours(asked, df, 6).collect()}
+    assert got == {1: 3, 2: 3, 3: 5, 4: 3, 5: 3, 6: 1, 7: 0}
+
+
 def test_likeness(spark):
     one = [F.lit(x) for x in (0, 0, 3, -1)]
     assert spark.range(1).select(distance(*one), likeness(*one)).first()[:] == (66, 1 - 66 / 128)
