@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from reelmine.llm.mixing import measured, rake, sample_mix, sampling_chances
+from reelmine.llm.mixing import measured, rake, sample_mix, sampling_chances, train_topics
 from reelmine.llm.sharding import assign_shards, write_shards
 
 
@@ -34,6 +35,23 @@ def test_each_of_many_sources_is_balanced(spark):
     assert 2800 < sample_mix(docs).count() < 3200
 
 
+@pytest.mark.parametrize("targets", [None, {"lang": {"en": 0.7, "xx": 0.1}, "topic": {"0": 0.5, "1": 0.2, "2": 0.3}}])
+def test_cells_raked_in_spark_get_the_same_chances(spark, targets):
+    rows = [(i, f"s{i * i % 7}" if i % 11 else None, ("en", "de", "fr")[i % 5 % 3], str(i % 3), i % 13) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, lang string, topic string, n_words bigint")
+    small, large = ({r[:3]: r.probability for r in sampling_chances(docs, targets, driver_cells=n)[0].collect()} for n in (1000, 0))
+    assert len(small) >= 30 and large == pytest.approx(small, abs=1e-5)
+    assert sampling_chances(docs.withColumn("n_words", F.lit(0)), targets, driver_cells=0)[0].agg(F.max("probability")).first()[0] == 0.5
+
+
+def test_topics_follow_the_whole_corpus(make_docs):
+    texts = ["sun moon star"] * 30 + ["bread salt oil"] * 30 + ["goal ball team"] * 30 + [None]
+    model = train_topics(make_docs(texts), topics=3, first_rows=40)
+    assert model.centres.shape == (3, 512) and np.linalg.norm(model.centres, axis=1) == pytest.approx([1] * 3)
+    # A word's rarity comes from all 91 texts, of which 30 hold it.
+    assert np.unique(model.rarity.round(6)).tolist() == pytest.approx([np.log(92 / 31) + 0.1, np.log(92) + 0.1], abs=1e-6)
+
+
 def test_measures_of_odd_texts(make_docs):
     got = {r.doc_id: r for r in measured(make_docs([None, "", "one two", "word " * 9000, "one two"], extra=True).selectExpr("*", "1 AS topic", "2 AS n_words")).collect()}
     assert [got[i].n_words for i in range(5)] == [0, 0, 2, 9000, 2] and got[2].topic == got[4].topic
