@@ -208,7 +208,10 @@ def test_frequent_itemsets_operator(spark):
     assert rows(its.frequent_itemsets(b, 2, 4)) == rows(its.frequent_itemsets(b, 2, None))
 
 
-def test_recommendations_match_brute_force(spark):
+@pytest.mark.parametrize("first", [1, 4])
+def test_recommendations_match_brute_force(spark, monkeypatch, first):
+    # With few rules at first, users need several steps.
+    monkeypatch.setattr(ru, "FIRST_RULES", first)
     # Seeded random ratings (made up for the test); top-n checked by enumeration.
     rnd = random.Random(3)
     pairs = sorted({(u, rnd.randrange(15)) for u in range(40) for _ in range(rnd.randrange(1, 7))})
