@@ -28,3 +28,19 @@ def _order(t: tuple) -> list:
 def rows(df: DataFrame) -> list[tuple]:
     """Collected rows as tuples in a stable order (nulls last)."""
     return sorted((tuple(r) for r in df.collect()), key=_order)
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """Rows that the stages of an already collected ``df`` wrote to shuffles."""
+    plans, total = [df._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        name = plan.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        written = plan.metrics().get("shuffleRecordsWritten")
+        total += written.get().value() if written.isDefined() else 0
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return total

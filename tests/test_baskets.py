@@ -12,7 +12,7 @@ from reelmine.operators import baskets as bk
 from reelmine.operators import itemsets as its
 from reelmine.operators import rules as ru
 from reelmine.sources.text import read_baskets
-from tests.helpers import rows
+from tests.helpers import rows, shuffled_rows
 
 BASKETS = [("1", ["1", "2", "4"]), ("3", ["1", "2", "3", "4"]), ("2", ["1", "5", "6"])]
 
@@ -118,6 +118,26 @@ def test_itemset_support(spark):
     assert rows(its.itemset_support(b, r)) == [(10, 2, 2), (11, 2, 0), (14, 1, 2)]
 
 
+def test_support_of_common_and_rare_items_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(its, "GROUP_MEMBERSHIPS", 700)
+    monkeypatch.setattr(its, "GROUP_SETS", 20)
+    rnd = random.Random(3)
+    rated = {(u, y, m) for u in range(600) for y in (1, 2) for m in range(40) if rnd.random() < (0.8 if m < 4 else 0.01 if m < 30 else 0.002)}
+    sets = {i: rnd.sample(range(6 if i % 2 else 41), rnd.randint(1, 3)) for i in range(60)} | {60: [0, 1], 61: [1, 0]}
+    r = spark.createDataFrame(list(rated), "user_id bigint, period int, item bigint")
+    b = spark.createDataFrame(list(sets.items()), "set_id int, itemset array<bigint>")
+    want = [(i, y, len(s), sum(all((u, y, m) in rated for m in s) for u in range(600))) for i, s in sets.items() for y in (1, 2)]
+    assert rows(its.containing_baskets(r, b, by="period")) == sorted(want)
+
+
+def test_support_lists_no_audience(spark):
+    r = spark.range(3000).selectExpr("id AS user_id", "explode(array(1L, 2L)) AS movie_id")
+    b = spark.range(200).selectExpr("id AS bundle_id", "array(1L, 2L) AS movie_ids")
+    support = its.itemset_support(b, r)
+    assert {x[1:] for x in rows(support)} == {(2, 3000)}
+    assert shuffled_rows(support) < 30_000  # 200 sets with 3000 users each
+
+
 def test_resume_after_stop_and_half_written_level(spark, tmp_out):
     b = _baskets(spark)
     state = _state(tmp_out)
