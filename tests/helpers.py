@@ -30,9 +30,9 @@ def rows(df: DataFrame) -> list[tuple]:
     return sorted((tuple(r) for r in df.collect()), key=_order)
 
 
-def shuffled_rows(df: DataFrame) -> int:
-    """Rows that the stages of an already collected ``df`` wrote to shuffles."""
-    plans, total = [df._jdf.queryExecution().executedPlan()], 0
+def most_rows(df: DataFrame) -> int:
+    """The most rows that one step in the plan of an already collected ``df`` gave."""
+    plans, most = [df._jdf.queryExecution().executedPlan()], 0
     while plans:
         plan = plans.pop()
         name = plan.getClass().getSimpleName()
@@ -40,7 +40,7 @@ def shuffled_rows(df: DataFrame) -> int:
             plans.append(plan.executedPlan())
         elif name.endswith("QueryStageExec"):
             plans.append(plan.plan())
-        written = plan.metrics().get("shuffleRecordsWritten")
-        total += written.get().value() if written.isDefined() else 0
+        given = plan.metrics().get("numOutputRows")
+        most = max(most, given.get().value() if given.isDefined() else 0)
         plans += [plan.children().apply(i) for i in range(plan.children().size())]
-    return total
+    return most

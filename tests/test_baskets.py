@@ -12,7 +12,7 @@ from reelmine.operators import baskets as bk
 from reelmine.operators import itemsets as its
 from reelmine.operators import rules as ru
 from reelmine.sources.text import read_baskets
-from tests.helpers import rows, shuffled_rows
+from tests.helpers import most_rows, rows
 
 BASKETS = [("1", ["1", "2", "4"]), ("3", ["1", "2", "3", "4"]), ("2", ["1", "5", "6"])]
 
@@ -118,6 +118,12 @@ def test_itemset_support(spark):
     assert rows(its.itemset_support(b, r)) == [(10, 2, 2), (11, 2, 0), (14, 1, 2)]
 
 
+def test_support_by_period_leaves_out_sets_without_movies(spark):
+    r = spark.createDataFrame([(1, 1, 0), (1, 2, 0), (2, 1, 10**9), (2, 2, 0)], "user_id bigint, movie_id bigint, rated_epoch bigint")
+    b = spark.createDataFrame([(1, [2, None, 1]), (2, [None]), (3, [])], "bundle_id bigint, movie_ids array<bigint>")
+    assert rows(its.itemset_support_by_period(b, r)) == [(1, 1968, 2, 1), (1, 2001, 2, 0)]
+
+
 def test_support_of_common_and_rare_items_in_groups(spark, monkeypatch):
     monkeypatch.setattr(its, "GROUP_MEMBERSHIPS", 700)
     monkeypatch.setattr(its, "GROUP_SETS", 20)
@@ -135,7 +141,7 @@ def test_support_lists_no_audience(spark):
     b = spark.range(200).selectExpr("id AS bundle_id", "array(1L, 2L) AS movie_ids")
     support = its.itemset_support(b, r)
     assert {x[1:] for x in rows(support)} == {(2, 3000)}
-    assert shuffled_rows(support) < 30_000  # 200 sets with 3000 users each
+    assert most_rows(support) < 30_000  # 200 sets with 3000 users each
 
 
 def test_resume_after_stop_and_half_written_level(spark, tmp_out):
