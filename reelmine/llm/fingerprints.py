@@ -18,8 +18,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.joins import lookup_join
-
 BITS = 128
 # One bit in each half of a 64-bit number; a half holds votes up to 2^32.
 PAIR = 0x0000000100000001
@@ -73,7 +71,8 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 6) -> Dat
     ``radius`` + 2 blocks. Two fingerprints within the radius agree on at least
     two blocks, so one table per pair of blocks, keyed by the two blocks'
     bits, finds them all. Equal fingerprints of many documents count as one
-    row here, so copies never multiply.
+    row here, so copies never multiply. The tables grow with the input, so
+    they are joined by shuffles alone and none passes through the driver.
     """
     n = radius + 2
     edges = [BITS * i // n for i in range(n + 1)]
@@ -86,7 +85,7 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 6) -> Dat
 
     asked = tables(queries).withColumnsRenamed({"high": "query_high", "low": "query_low"})
     apart = distance(F.col("query_high"), F.col("query_low"), F.col("high"), F.col("low"))
-    return asked.join(tables(prints), "key").withColumn("distance", apart).where(F.col("distance") <= radius).drop("key").distinct()
+    return asked.join(tables(prints).hint("merge"), "key").withColumn("distance", apart).where(F.col("distance") <= radius).drop("key").distinct()
 
 
 def with_neighbours(asked: DataFrame, prints: DataFrame, radius: int = 6, name: str = "n_near") -> DataFrame:
@@ -97,6 +96,6 @@ def with_neighbours(asked: DataFrame, prints: DataFrame, radius: int = 6, name:
     """
     found = within_radius(asked, prints, radius)
     copies = prints.groupBy("high", "low").agg(F.count(F.lit(1)).alias("_copies"))
-    near = found.join(copies, ["high", "low"]).groupBy("query_high", "query_low").agg(F.sum("_copies").alias("_near"))
-    counted = lookup_join(asked, near.withColumnsRenamed({"query_high": "high", "query_low": "low"}), ["high", "low"], "left")
+    near = found.join(copies.hint("merge"), ["high", "low"]).groupBy("query_high", "query_low").agg(F.sum("_copies").alias("_near"))
+    counted = asked.join(near.withColumnsRenamed({"query_high": "high", "query_low": "low"}).hint("merge"), ["high", "low"], "left")
     return counted.select(*(c for c in asked.columns if c != name), F.coalesce("_near", F.lit(0)).alias(name))

@@ -43,6 +43,14 @@ def test_neighbours_count_every_row(spark):
     assert got == {1: 3, 2: 3, 3: 5, 4: 3, 5: 3, 6: 1, 7: 0}
 
 
+def test_neighbours_pass_no_table_through_the_driver(spark):
+    df = spark.range(50).selectExpr("id", "id AS high", "id AS low")
+    near = with_neighbours(df, df)
+    assert near.count() == 50
+    near.collect()
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_likeness(spark):
     one = [F.lit(x) for x in (0, 0, 3, -1)]
     assert spark.range(1).select(distance(*one), likeness(*one)).first()[:] == (66, 1 - 66 / 128)
