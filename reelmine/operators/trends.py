@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType
 
 from reelmine.functions.text import utf16_key
 from reelmine.functions.time import MAX_EPOCH, MIN_EPOCH, epoch_to_ts, period_of_ts
-from reelmine.operators.joins import lookup_join
+from reelmine.operators.joins import dealt_by, lookup_join
 from reelmine.operators.ranking import ranked
 
 
@@ -207,7 +207,7 @@ def top_rated(stats: DataFrame) -> DataFrame:
 def user_genre_counts(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     """Rating rows per (user, genre), each counted once per genre occurrence."""
     per_movie = (
-        ratings.filter(F.col("movie_id").isNotNull())
+        dealt_by(ratings.filter(F.col("movie_id").isNotNull()), "user_id")
         .groupBy("user_id", "movie_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )

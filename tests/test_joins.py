@@ -1,6 +1,7 @@
 """The size-checked joins give the same rows whether or not a side is broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmine.operators import itemsets as its
 from reelmine.operators import joins
@@ -43,3 +44,10 @@ def test_shuffle_joins_match_broadcast_joins(spark, small_dir, tmp_out, request)
     plan = tr.user_genre_counts(tb.ratings(spark, small_dir, "user_id", "movie_id"), tb.movie_genres(spark, small_dir))
     assert "Broadcast" not in plan._jdf.queryExecution().executedPlan().toString()
     assert _jobs(spark, small_dir, f"{tmp_out}/b") == broadcast
+
+
+def test_rows_dealt_by_a_key_get_more_partitions_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    df = joins.dealt_by(spark.range(400).selectExpr("id % 50 AS k", "id"), "k")
+    assert df.rdd.getNumPartitions() == 40
+    assert df.select("k", F.spark_partition_id()).distinct().count() == df.select("k").distinct().count() == 50
