@@ -259,6 +259,15 @@ def test_recommendations_match_brute_force(spark, monkeypatch, first):
     assert got == sorted(want)
 
 
+def test_suggestions_keep_only_the_best_rules_of_each_movie(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ru, "new_run_dir", lambda *_: str(tmp_path))
+    um = spark.createDataFrame([(u, m) for u in range(3) for m in (u, u + 1)], "user_id bigint, movie_id bigint")
+    rules = spark.createDataFrame([(a, c, 1 / (c + 1)) for a in range(4) for c in range(400) if a != c], "antecedent bigint, consequent bigint, confidence double")
+    assert [r.movie_id for r in ru.recommend_from_rules(um, rules, 2).filter("user_id = 0").orderBy("rank").collect()] == [2, 3]
+    kept = spark.read.parquet(f"{tmp_path}/rules_0")
+    assert kept.count() == 4 and kept.filter("size(best) > 8").isEmpty()
+
+
 def test_shared_pairs_in_blocks(monkeypatch):
     rng = np.random.default_rng(3)
     lists = [rng.permutation(40)[: rng.integers(0, 25)] * 7 for _ in range(30)]
