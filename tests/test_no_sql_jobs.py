@@ -60,6 +60,13 @@ def test_rule_lines_return_pair_by_pair_from_several_files(spark, small_dir):
     assert [r.line for r in lines.collect()] == [f"{i:03}" for i in range(300)]
 
 
+def test_rules_are_written_as_compressed_lines(spark, small_dir, tmp_out, monkeypatch):
+    monkeypatch.setattr(bp, "new_run_dir", lambda *_: tmp_out)
+    n = bp.association_rules(spark, small_dir).count()
+    assert spark.read.text(f"{tmp_out}/rule_lines").filter("value like '%->%,%'").count() == n > 0
+    assert all(name.endswith(".txt.gz") for name in os.listdir(f"{tmp_out}/rule_lines") if name.startswith("part-"))
+
+
 def test_genre_lines_are_written_in_key_order(spark, small_dir, tmp_out):
     counts = tr.genre_period_counts(_ratings(spark, small_dir), tb.movie_genres(spark, small_dir))
     lines = counts.select(
