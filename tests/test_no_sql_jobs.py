@@ -60,6 +60,15 @@ def test_rule_lines_return_pair_by_pair_from_several_files(spark, small_dir):
     assert [r.line for r in lines.collect()] == [f"{i:03}" for i in range(300)]
 
 
+def test_ordered_lines_are_sorted_once_and_may_be_compressed(spark, tmp_out):
+    df = spark.createDataFrame([(i, f"{i:03}") for i in range(300)], "k int, line string").repartition(5)
+    out = os.path.join(tmp_out, "lines")
+    lines = exported_lines(spark, df, "test", [F.col("k")], path=out, compression="gzip")
+    assert [r.line for r in lines.collect()] == [f"{i:03}" for i in range(300)]
+    assert "Exchange" not in lines._jdf.queryExecution().toString()
+    assert all(name.endswith(".txt.gz") for name in os.listdir(out) if name.startswith("part-"))
+
+
 def test_rules_are_written_as_compressed_lines(spark, small_dir, tmp_out, monkeypatch):
     monkeypatch.setattr(bp, "new_run_dir", lambda *_: tmp_out)
     n = bp.association_rules(spark, small_dir).count()
