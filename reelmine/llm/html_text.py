@@ -1,11 +1,12 @@
 """Main text of web pages by wrapper induction.
 
-Where a page's markup declares its article, that is the text, all of it, less
-the parts inside that are marked as something else. Other pages are compared
-with each other: pages of one host and layout come from one template, so each
-is aligned with one of them by simple tree matching, which finds the largest
-common part of two trees that keeps the order of siblings. Texts that stay the
-same with most articles are the template; the slots that vary are content.
+Pages of one host and layout come from one template, so each is aligned with
+one of them by simple tree matching, which finds the largest common part of two
+trees that keeps the order of siblings. Texts that stay the same with most
+articles are the template; the slots that vary are content. Where a page's
+markup declares articles, they are the text, with all of their blocks; only one
+that is nothing but template, such as a teaser that the host repeats beside a
+longer article, is left out.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from reelmine.operators.joins import lookup_join
 LEAST_ARTICLES = 3
 # An article is told from others by so many of its longest blocks, so that a changed advert makes no new one.
 TELLING_BLOCKS = 3
-SCHEMA = "host string, layout bigint, article bigint, html string"
+# Hosts whose templates a task keeps at hand.
+KEPT_HOSTS = 100
 # Elements whose nesting makes a page's layout.
 FRAMES = frozenset("body main article section div table td center".split())
 
@@ -37,7 +39,6 @@ DEEPEST = 120
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-SPACE = re.compile(r"\s+")
 
 # Elements without content of their own.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -73,6 +74,7 @@ class Node:
     print: int = 0
     size: int = 0
     place: int = -1
+    constant: bool = False
 
     @property
     def flat(self) -> bool:
@@ -103,7 +105,7 @@ def parse(html: str) -> Node:
 
     def end_line() -> None:
         if lines[-1]:
-            text = SPACE.sub(" ", unescape("".join(lines[-1]))).strip()
+            text = " ".join(unescape("".join(lines[-1])).split())
             if text:
                 stack[-1].children.append(Node("#", text))
             lines[-1].clear()
@@ -212,7 +214,7 @@ class TreeMatcher:
     """Simple tree matching of a page with a template page; equal subtrees are matched as a whole."""
 
     def __init__(self):
-        self.known: dict[tuple[int, int], int] = {}
+        self.known: dict[tuple[int, int], np.ndarray] = {}
 
     def weight(self, a: Node, b: Node) -> int:
         """The size of the largest common part of two trees; nodes match by name, equal texts count more."""
@@ -222,12 +224,9 @@ class TreeMatcher:
             return a.size
         if not a.children or not b.children:
             return 1
-        key = id(a), id(b)
-        if key not in self.known:
-            first, last = self.equal_ends(a.children, b.children)
-            same = sum(c.size for c in a.children[:first]) + sum(c.size for c in a.children[len(a.children) - last :])
-            self.known[key] = 1 + same + int(self.table(*self.between(a, b, first, last))[-1][-1])
-        return self.known[key]
+        first, last = self.equal_ends(a.children, b.children)
+        same = sum(c.size for c in a.children[:first]) + sum(c.size for c in a.children[len(a.children) - last :])
+        return 1 + same + int(self.table(a, b, first, last)[-1][-1])
 
     @staticmethod
     def equal_ends(a: list[Node], b: list[Node]) -> tuple[int, int]:
@@ -241,29 +240,41 @@ class TreeMatcher:
     def between(a: Node, b: Node, first: int, last: int) -> tuple[list[Node], list[Node]]:
         return a.children[first : len(a.children) - last], b.children[first : len(b.children) - last]
 
-    def table(self, a: list[Node], b: list[Node]) -> list[np.ndarray]:
+    def table(self, x: Node, y: Node, first: int, last: int) -> np.ndarray:
+        """The best total weight for each pair of beginnings of the children of two nodes, without their equal ends."""
+        key = id(x), id(y)
+        if key not in self.known:
+            self.known[key] = self.weights(*self.between(x, y, first, last))
+        return self.known[key]
+
+    def weights(self, a: list[Node], b: list[Node]) -> np.ndarray:
         """The best total weight for each pair of beginnings of two lists of siblings."""
-        prints, tags = np.array([y.print for y in b], np.int64), np.array([y.tag for y in b], object)
+        places: dict[int, list[int]] = {}
+        for j, y in enumerate(b):
+            places.setdefault(y.print, []).append(j)
         # Elements that hold one text weigh the same with all others of their name, so only the rest is looked at singly.
         deep = [j for j, y in enumerate(b) if not y.flat]
-        rows = [np.zeros(len(b) + 1, np.int64)]
-        for x in a:
-            weights = (tags == x.tag) * np.where(prints == x.print, x.size, x.size - 1) if x.flat else np.zeros(len(b), np.int64)
+        named = {tag: np.array([y.tag == tag for y in b], np.int64) for tag in {x.tag for x in a if x.flat}}
+        rows = np.zeros((len(a) + 1, len(b) + 1), np.int64)
+        for x, above, row in zip(a, rows, rows[1:]):
+            weights = named[x.tag] * (x.size - 1) if x.flat else np.zeros(len(b), np.int64)
+            for j in places.get(x.print, ()):
+                weights[j] = x.size
             for j in deep if x.flat else range(len(b)):
                 weights[j] = self.weight(x, b[j])
-            above = rows[-1]
-            rows.append(np.maximum.accumulate(np.concatenate([[0], np.maximum(above[1:], above[:-1] + weights)])))
+            np.maximum(above[1:], above[:-1] + weights, out=row[1:])
+            np.maximum.accumulate(row, out=row)
         return rows
 
     def place(self, a: Node, b: Node) -> None:
         """Give each text of ``b`` the place of the text of ``a`` that it matches."""
-        if a.tag == "#":
-            b.place = a.place
+        if a.flat and b.flat:
+            (b.children or [b])[0].place = (a.children or [a])[0].place
             return
         first, last = self.equal_ends(a.children, b.children)
         pairs = [*zip(a.children[:first], b.children[:first]), *zip(a.children[len(a.children) - last :], b.children[len(b.children) - last :])]
         xs, ys = self.between(a, b, first, last)
-        rows, i, j = self.table(xs, ys), len(xs), len(ys)
+        rows, i, j = self.table(a, b, first, last), len(xs), len(ys)
         while i and j:
             if rows[i][j] == rows[i - 1][j]:
                 i -= 1
@@ -313,15 +324,17 @@ def main_text(html: str, templates: dict[int, tuple[Node, list[str], frozenset[i
 
     ``templates`` has the template of each layout: its tree, its texts, and the places of those that stay.
     """
-    root = parse(html)
-    declared = [b for a in articles(root) for b in blocks(a)]
-    if declared or not templates:
-        return "\n\n".join(declared or blocks(root))
-    known = templates.get(layout_of(root))
-    if not known:
-        return "\n\n".join(blocks(root))
-    tree, texts, constant = known
-    return "\n\n".join(x.text for x in aligned_texts(tree, prepared(root)) if x.place not in constant or texts[x.place] != x.text)
+    root = prepared(parse(html))
+    if known := (templates or {}).get(layout_of(root)):
+        tree, texts, constant = known
+        for x in aligned_texts(tree, root):
+            x.constant = x.place in constant and texts[x.place] == x.text
+    declared = [list(leaves(a)) for a in articles(root)]
+    if any(declared):
+        # The longest one is the page's own article, even if the host repeats it.
+        longest = max(declared, key=lambda a: sum(len(x.text) for x in a))
+        return "\n\n".join(x.text for a in declared if a is longest or not all(x.constant for x in a) for x in a)
+    return "\n\n".join(x.text for x in leaves(root) if not x.constant)
 
 
 def host_of(url: Column) -> Column:
@@ -329,45 +342,57 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
+def told_article(root: Node) -> int:
+    """A number for the article of a page, the same for its copies."""
+    declared = [b for a in articles(root) for b in blocks(a)]
+    telling = sorted(set(declared or blocks(root)), key=lambda t: (-len(t), t))[:TELLING_BLOCKS]
+    return number_of("\n".join(telling))
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
     """The templates of each host (host, templates: layout, html of the template page, places of the texts that stay).
 
-    They are learned from all pages that don't declare their article. For each
-    host and layout one page is the template page, and one page of each
-    different article is aligned with it; copies of an article teach nothing.
+    They are learned from all pages. For each host and layout one page is the
+    template page, and all others are aligned with it. Each different article
+    counts once; copies of an article teach nothing.
     """
 
-    def undeclared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def first_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The first page of each host and layout in a batch."""
         for b in batches:
-            rows = []
-            for host, html in zip(b["host"], b["html"]):
-                root = parse(html)
-                if not any(True for a in articles(root) for _ in blocks(a)):
-                    telling = sorted(set(blocks(root)), key=lambda t: (-len(t), t))[:TELLING_BLOCKS]
-                    rows.append((host, layout_of(root), number_of("\n".join(telling)), html))
-            yield pd.DataFrame(rows, columns=["host", "layout", "article", "html"])
+            b["layout"] = [layout_of(parse(html)) for html in b["html"]]
+            yield b.groupby(["host", "layout"], as_index=False)["html"].min()
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """For each template page of a batch and each of its texts, how many pages have the same one there."""
+        """For each page, the places of the template's texts that it has too."""
+        known: dict[str, dict[int, tuple[Node, list[str]]]] = {}
         for b in batches:
-            for (host, layout, page), group in b.groupby(["host", "layout", "template"]):
-                tree, texts = template_tree(page)
-                same = [0] * len(texts)
-                for html in group["html"]:
-                    for x in aligned_texts(tree, prepared(parse(html))):
-                        same[x.place] += x.place >= 0 and texts[x.place] == x.text
-                yield pd.DataFrame({"host": host, "layout": layout, "place": range(len(texts)), "same": same})
+            rows = []
+            for host, html, layouts, template_pages in zip(b["host"], b["html"], b["layouts"], b["templates"]):
+                if host not in known:
+                    if len(known) > KEPT_HOSTS:
+                        known.clear()
+                    known[host] = {n: template_tree(page) for n, page in zip(layouts, template_pages)}
+                root = prepared(parse(html))
+                layout = layout_of(root)
+                tree, texts = known[host][layout]
+                same = [x.place for x in aligned_texts(tree, root) if x.place >= 0 and texts[x.place] == x.text]
+                rows.append((host, layout, told_article(root), number_of(html), same))
+            yield pd.DataFrame(rows, columns=["host", "layout", "article", "page", "same"])
 
     group = ["host", "layout"]
     hosted = pages.where("html is not null").select(host_of(F.col("url")).alias("host"), "html")
-    rows = saved(hosted.mapInPandas(undeclared, SCHEMA), "undeclared_pages")
-    different = saved(rows.groupBy(*group, "article").agg(F.min("html").alias("html")), "different_pages")
-    chosen = different.groupBy(*group).agg(F.count(F.lit(1)).alias("articles"), F.min("html").alias("template"))
-    chosen = saved(chosen.where(F.col("articles") >= LEAST_ARTICLES), "template_pages")
-    counts = lookup_join(different, chosen.drop("articles"), group).mapInPandas(compared, "host string, layout bigint, place int, same bigint")
-    stays = counts.groupBy(*group, "place").agg(F.sum("same").alias("same")).join(chosen.select(*group, "articles"), group).where("2 * same > articles")
+    chosen = hosted.mapInPandas(first_pages, "host string, html string, layout bigint").groupBy(*group).agg(F.min("html").alias("html"))
+    chosen = saved(chosen, "template_pages")
+    of_host = chosen.groupBy("host").agg(F.collect_list(F.struct("layout", "html")).alias("t"))
+    given = lookup_join(hosted, of_host, "host").select("host", "html", F.col("t.layout").alias("layouts"), F.col("t.html").alias("templates"))
+    aligned = given.mapInPandas(compared, "host string, layout bigint, article bigint, page bigint, same array<int>")
+    different = saved(aligned.groupBy(*group, "article").agg(F.min_by("same", "page").alias("same")), "different_pages")
+    articles_of = different.groupBy(*group).agg(F.count(F.lit(1)).alias("articles")).where(F.col("articles") >= LEAST_ARTICLES)
+    counts = different.select(*group, F.explode("same").alias("place")).groupBy(*group, "place").agg(F.count(F.lit(1)).alias("same"))
+    stays = counts.join(articles_of, group).where("2 * same > articles")
     constant = stays.groupBy(*group).agg(F.collect_list("place").alias("places")).join(chosen, group)
-    return constant.groupBy("host").agg(F.collect_list(F.struct("layout", F.col("template").alias("html"), "places")).alias("templates"))
+    return constant.groupBy("host").agg(F.collect_list(F.struct("layout", "html", "places")).alias("templates"))
 
 
 def extract_text(pages: DataFrame, templates: DataFrame, name: str = "text") -> DataFrame:
@@ -380,7 +405,7 @@ def extract_text(pages: DataFrame, templates: DataFrame, name: str = "text") ->
             texts = []
             for host, html, *found in zip(hosts, htmls, layouts, template_pages, places):
                 if found[0] is not None and host not in known:
-                    if len(known) > 100:
+                    if len(known) > KEPT_HOSTS:
                         known.clear()
                     known[host] = {n: (*template_tree(page), frozenset(p.tolist())) for n, page, p in zip(*found)}
                 texts.append(main_text(html, known.get(host)))

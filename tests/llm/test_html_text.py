@@ -53,6 +53,13 @@ def test_copies_of_an_article_are_no_template(texts_of):
     assert mixed == [f"Story {max(i, 8)}\n\nMore of {max(i, 8)}\n\nRead on" for i in range(12)]
 
 
+def test_declared_articles_that_the_host_repeats_are_template(texts_of):
+    teaser = "<article><p>Join our tour</p><p>Seats are free</p></article>"
+    page = "<body><div>{1}</div><article><p>Story {0} tells of many things</p><p>Read on</p></article></body>"
+    got = texts_of([page.format(i, teaser) for i in range(5)] + [f"<body><div></div>{teaser}</body>"])
+    assert got == [f"Story {i} tells of many things\n\nRead on" for i in range(5)] + ["Join our tour\n\nSeats are free"]
+
+
 def test_tree_matching_equals_the_plain_recursion():
     rng = random.Random(2)
 
