@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.quality import dedupe_rating_events
+from reelmine.operators.joins import dealt_by, lookup_join
+from reelmine.operators.quality import EVENT_KEY, dedupe_rating_events
 from reelmine.session import new_run_dir
 
 # 2013-01-01T00:00:00Z: ratings made before it train, later ones are held out.
@@ -26,15 +27,14 @@ def holdout_split(ratings: DataFrame, cutoff_epoch: int = HOLDOUT_EPOCH) -> tupl
 
     Test rows keep only users and movies that occur in training.
     """
-    events = dedupe_rating_events(ratings).filter(
-        F.col("rating").isNotNull() & F.col("movie_id").isNotNull() & F.col("rated_epoch").isNotNull()
-    )
+    rows = ratings.filter(F.col("rating").isNotNull() & F.col("movie_id").isNotNull() & F.col("rated_epoch").isNotNull())
+    path = new_run_dir(ratings.sparkSession, "holdout_split")
+    dedupe_rating_events(dealt_by(rows, "user_id", "movie_id")).select(*EVENT_KEY).write.parquet(path)
+    events = ratings.sparkSession.read.parquet(path)
     train = events.filter(F.col("rated_epoch") < cutoff_epoch)
     later = events.filter(F.col("rated_epoch") >= cutoff_epoch)
-    test = later.join(train.select("user_id").distinct(), "user_id", "left_semi").join(
-        train.select("movie_id").distinct(), "movie_id", "left_semi"
-    )
-    return train, test
+    known = dealt_by(later, "user_id").join(train.select("user_id").distinct(), "user_id", "left_semi")
+    return train, lookup_join(known, train.select("movie_id").distinct(), "movie_id", "left_semi")
 
 
 def fit_offsets(train: DataFrame, movie_reg: float = 10.0, user_reg: float = 10.0, rounds: int = 3):
@@ -44,30 +44,30 @@ def fit_offsets(train: DataFrame, movie_reg: float = 10.0, user_reg: float = 10.
     Returns (mean, movie offsets, user offsets); the offsets are DataFrames
     keyed by movie_id (``bm``) and user_id (``bu``).
     """
-    path = new_run_dir(train.sparkSession, "fit_offsets")
-    train.filter(F.col("rating").between(RATING_MIN, RATING_MAX)).select("user_id", "movie_id", "rating").write.parquet(path)
-    t = train.sparkSession.read.parquet(path)
+    spark, run = train.sparkSession, new_run_dir(train.sparkSession, "fit_offsets")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
+
+    def offset(known: str, reg: float) -> Column:
+        return F.sum(F.col("rating") - mu - F.col(known)) / (F.count(F.lit(1)) + reg)
+
+    t = saved(train.filter(F.col("rating").between(RATING_MIN, RATING_MAX)).select("user_id", "movie_id", "rating"), "ratings")
     mu = t.agg(F.avg("rating")).first()[0]
-    users = t.select("user_id").distinct().withColumn("bu", F.lit(0.0))
-    movies = None
-    for _ in range(rounds):
-        movies = (
-            t.join(users, "user_id")
-            .groupBy("movie_id")
-            .agg((F.sum(F.col("rating") - mu - F.col("bu")) / (F.count(F.lit(1)) + movie_reg)).alias("bm"))
-        )
-        users = (
-            t.join(movies, "movie_id")
-            .groupBy("user_id")
-            .agg((F.sum(F.col("rating") - mu - F.col("bm")) / (F.count(F.lit(1)) + user_reg)).alias("bu"))
-        )
+    by_user = dealt_by(t, "user_id")
+    movies = users = None
+    for n in range(rounds):
+        rated = by_user.join(users, "user_id") if n else t.withColumn("bu", F.lit(0.0))
+        movies = saved(rated.groupBy("movie_id").agg(offset("bu", movie_reg).alias("bm")), f"movies_{n}")
+        users = saved(lookup_join(by_user, movies, "movie_id").groupBy("user_id").agg(offset("bm", user_reg).alias("bu")), f"users_{n}")
     return mu, movies, users
 
 
 def last_pair_ratings(train: DataFrame) -> DataFrame:
     """Each user's latest training rating of each movie (``prev``)."""
     return (
-        train.filter(F.col("rating").between(RATING_MIN, RATING_MAX))
+        dealt_by(train.filter(F.col("rating").between(RATING_MIN, RATING_MAX)), "user_id", "movie_id")
         .groupBy("user_id", "movie_id")
         .agg(F.max_by("rating", "rated_epoch").alias("prev"))
     )
@@ -88,7 +88,7 @@ def predict(
     re-ratings stay close to the earlier score.
     """
     base = F.lit(mu) + F.coalesce("bm", F.lit(0.0)) + F.coalesce("bu", F.lit(0.0))
-    joined = test.join(movies, "movie_id", "left").join(users, "user_id", "left")
+    joined = lookup_join(test.join(users, "user_id", "left"), movies, "movie_id", "left")
     raw = base
     if prev is not None:
         joined = joined.join(prev, ["user_id", "movie_id"], "left")

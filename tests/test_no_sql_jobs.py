@@ -12,6 +12,7 @@ from reelmine.functions.text import _java_double
 from reelmine.operators import approx as ap
 from reelmine.operators import baskets as bk
 from reelmine.operators import itemsets as its
+from reelmine.operators import joins
 from reelmine.operators import models as mo
 from reelmine.operators import rules as ru
 from reelmine.operators import trends as tr
@@ -179,6 +180,16 @@ def test_predictions_beat_the_mean(spark):
     assert stats.rmse < stats.base
 
 
+def test_more_ratings_go_to_more_tasks(spark, monkeypatch):
+    # Made-up ratings, and tasks of ten of them.
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    data = [(u, m, float(1 + (u + m) % 5), u + m) for u in range(40) for m in range(10)]
+    train, test = mo.holdout_split(spark.createDataFrame(data, "user_id bigint, movie_id bigint, rating double, rated_epoch bigint").withColumn("received_at", F.current_timestamp()), 40)
+    last = mo.last_pair_ratings(train)
+    assert last.rdd.getNumPartitions() >= train.count() / 10 > 30
+    assert last.count() == train.count() == sum(e < 40 for *_, e in data) and test.count() == sum(e >= 40 for *_, e in data)
+
+
 def test_taste_clusters_cover_every_rater(spark, small_dir):
     out = ins.movie_taste_clusters(spark, small_dir, n_movies=20, k=4)
     raters = tb.ratings(spark, small_dir, "user_id", "movie_id").filter(F.col("movie_id").isNotNull()).select("user_id").distinct()
