@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,17 +31,26 @@ def rows(df: DataFrame) -> list[tuple]:
     return sorted((tuple(r) for r in df.collect()), key=_order)
 
 
+def _steps(plan) -> Iterator:
+    """A step of an executed plan and all steps below it, from the top down."""
+    name = plan.getClass().getSimpleName()
+    inner = [plan.executedPlan()] if name == "AdaptiveSparkPlanExec" else [plan.plan()] if name.endswith("QueryStageExec") else []
+    yield plan
+    for below in inner + [plan.children().apply(i) for i in range(plan.children().size())]:
+        yield from _steps(below)
+
+
+def _rows_given(plan) -> int | None:
+    given = plan.metrics().get("numOutputRows")
+    return given.get().value() if given.isDefined() else None
+
+
 def most_rows(df: DataFrame) -> int:
     """The most rows that one step in the plan of an already collected ``df`` gave."""
-    plans, most = [df._jdf.queryExecution().executedPlan()], 0
-    while plans:
-        plan = plans.pop()
-        name = plan.getClass().getSimpleName()
-        if name == "AdaptiveSparkPlanExec":
-            plans.append(plan.executedPlan())
-        elif name.endswith("QueryStageExec"):
-            plans.append(plan.plan())
-        given = plan.metrics().get("numOutputRows")
-        most = max(most, given.get().value() if given.isDefined() else 0)
-        plans += [plan.children().apply(i) for i in range(plan.children().size())]
-    return most
+    return max(_rows_given(plan) or 0 for plan in _steps(df._jdf.queryExecution().executedPlan()))
+
+
+def most_sorted(df: DataFrame) -> int:
+    """The most rows that one sort in the plan of an already collected ``df`` took."""
+    sorts = [plan for plan in _steps(df._jdf.queryExecution().executedPlan()) if plan.getClass().getSimpleName() == "SortExec"]
+    return max(next(n for n in map(_rows_given, _steps(plan)) if n is not None) for plan in sorts)

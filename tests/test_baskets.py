@@ -12,7 +12,7 @@ from reelmine.operators import baskets as bk
 from reelmine.operators import itemsets as its
 from reelmine.operators import rules as ru
 from reelmine.sources.text import read_baskets
-from tests.helpers import most_rows, rows
+from tests.helpers import most_rows, most_sorted, rows
 
 BASKETS = [("1", ["1", "2", "4"]), ("3", ["1", "2", "3", "4"]), ("2", ["1", "5", "6"])]
 
@@ -268,6 +268,26 @@ def test_suggestions_keep_only_the_best_rules_of_each_movie(spark, tmp_path, mon
     assert kept.count() == 4 and kept.filter("size(best) > 8").isEmpty()
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_rules_that_cannot_be_among_the_best_are_not_sorted(spark, small):
+    # Ties, a rule without confidence, and movies with fewer rules than asked for, made up for the test.
+    known = [(a, c, None if c == 7 else (c % 50 + 1) / 50) for a, n in ((0, 3000), (1, 12), (2, 4), (None, 20)) for c in range(n)]
+    rules = spark.createDataFrame(known, "antecedent bigint, consequent bigint, confidence double").repartition(3)
+    counts = rules.groupBy("antecedent", "confidence").agg(F.count(F.lit(1)).alias("rules"))
+    if not small:
+        spark.conf.set("spark.reelmine.broadcastMaxRows", "0")
+    try:
+        best = ru.best_rules(rules, 9, ru.nth_confidence(counts, 9))
+        got = {r.antecedent: [x.movie_id for x in r.best] for r in best.collect()}
+    finally:
+        spark.conf.unset("spark.reelmine.broadcastMaxRows")
+    for a in (0, 1, 2):
+        mine = sorted((c is None, -(c or 0), b) for x, b, c in known if x == a)[:9]
+        assert sorted(got[a]) == sorted(b for *_, b in mine)
+    if small:
+        assert most_sorted(best) < 300  # the 60 rules of the best confidence, and those of the other movies
+
+
 def test_shared_pairs_in_blocks(monkeypatch):
     rng = np.random.default_rng(3)
     lists = [rng.permutation(40)[: rng.integers(0, 25)] * 7 for _ in range(30)]
