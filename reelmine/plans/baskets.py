export_rule_lines: put pairs in order, not finished lines

Symptom: the export shuffles many times what it reads, and counts all pairs of items twice.
Evidence: over 150,000 baskets (5 MB) the sort shuffled 9.8 million line texts with their sort keys, 267 of 296 MB written; the job that samples the sort's ranges counted the pairs a first time.
Fix: save one row per pair, shuffle these rows by range of the pair text, and write both lines of a pair after that; keys and texts are made after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1944 -> 1332 s, shuffle 2.56 -> 1.02 GB, spill 0.00 -> 0.11 GB, read 0.80 -> 1.36 GB, longest task 59 -> 60 s, peak JVM execution memory of a task 403 -> 604 MB; at 6 GB of input CPU 12067 -> 6320 s, shuffle 16.13 -> 6.52 GB, spill 0.00 -> 0.59 GB, read 4.93 -> 11.01 GB, longest task 391 -> 84 s, peak JVM execution memory of a task 570 -> 671 MB; with hot keys, at 1 GB of input CPU 1864 -> 1130 s, shuffle 2.56 -> 1.02 GB, spill 0.00 -> 0.10 GB, read 0.80 -> 1.36 GB, longest task 56 -> 50 s, peak JVM execution memory of a task 403 -> 604 MB.

@@ -21,10 +21,11 @@ from reelmine.operators import itemsets as its
 from reelmine.operators import patterns
 from reelmine.operators import rules as ru
 from reelmine.operators import sessions
+from reelmine.operators.joins import lookup_join
 from reelmine.plans.common import SQL_BASKETS, SQL_PERIOD, SQL_USER_MOVIES, exported_lines, saved_table
 from reelmine.session import new_run_dir
 from reelmine.sources import tables as tb
-from reelmine.sources.sinks import itemset_line, write_levels, write_lines
+from reelmine.sources.sinks import in_order, itemset_line, write_levels, write_lines
 from reelmine.sources.text import parse_basket_lines
 
 
@@ -491,13 +492,23 @@ def export_rule_lines(spark: SparkSession, data_dir: str, min_support: int = 2)
     Pairs come in text order of ``a_b``, the smaller item first; ``a->b`` precedes ``b->a``.
     The files are compressed with gzip.
     """
+    run = new_run_dir(spark, "export_rule_lines")
     b = _mining_baskets(spark, data_dir)
-    rules = ru.association_rules(b, min_support, supports=_saved_items(b, "export_rule_lines", min_support))
-    key = {c: utf16_key(F.col(c).cast("string")) for c in ("antecedent", "consequent")}
-    forward = key["antecedent"] < key["consequent"]
-    pair = F.when(forward, F.concat_ws("_", "antecedent", "consequent")).otherwise(F.concat_ws("_", "consequent", "antecedent"))
-    lines = rules.select(_rule_line().alias("line"), utf16_key(pair).alias("_pair"), (~forward).alias("_back"))
-    return exported_lines(spark, lines, "export_rule_lines", [F.col("_pair"), F.col("_back")], compression="gzip")
+    items = _saved_items(b, "export_rule_lines", min_support, path=f"{run}/items")
+    rules = ru.association_rules(b, min_support, supports=items)
+    # Only the rule from the smaller item is put in order; the other one has the same support.
+    smaller, larger = (F.struct(utf16_key(F.col(c).cast("string")).alias("key"), F.col(c).alias("item")) for c in ("antecedent", "consequent"))
+    known = items.select(F.col("item").alias("consequent"), F.col("support").alias("items"))
+    pairs = lookup_join(rules.filter(smaller < larger), known, "consequent").select(
+        "antecedent", "consequent", "confidence", (F.col("support") / F.col("items")).alias("back")
+    )
+    pairs = in_order(saved_table(spark, pairs, path=f"{run}/pairs"), utf16_key(F.concat_ws("_", "antecedent", "consequent")))
+    both = F.array(
+        F.struct("antecedent", "consequent", "confidence"),
+        F.struct(F.col("consequent").alias("antecedent"), F.col("antecedent").alias("consequent"), F.col("back").alias("confidence")),
+    )
+    lines = pairs.select(F.inline(both)).select(_rule_line().alias("line"))
+    return exported_lines(spark, lines, "export_rule_lines", path=f"{run}/lines", compression="gzip", ordered=True)
 
 
 def cooccurrence_share(spark: SparkSession, data_dir: str, min_support: int = 2) -> DataFrame:

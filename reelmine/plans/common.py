@@ -27,13 +27,22 @@ def saved_table(spark: SparkSession, df: DataFrame, job: str | None = None, path
 
 
 def exported_lines(
-    spark: SparkSession, df: DataFrame, job: str, order_by: list | None = None, path: str | None = None, compression: str = "none"
+    spark: SparkSession,
+    df: DataFrame,
+    job: str,
+    order_by: list | None = None,
+    path: str | None = None,
+    compression: str = "none",
+    ordered: bool = False,
 ) -> DataFrame:
-    """Write the ``line`` column of ``df`` as text to a new folder; return its lines, in order if ``order_by`` is given."""
+    """Write the ``line`` column of ``df`` as text to a new folder; return its lines.
+
+    They are in order if ``order_by`` is given, or if ``df`` is ``ordered`` already.
+    """
     path = path or new_run_dir(spark, job)
     write_lines(df, path, "line", order_by, compression)
     lines = spark.read.text(path)
-    if order_by:
+    if order_by or ordered:
         # Spark reads part files by size, so each is read by itself, in the order of their names.
         names = sorted((f.rsplit("/", 1)[1] for f in lines.inputFiles()), key=lambda name: (len(name), name))
         lines = reduce(DataFrame.unionByName, [spark.read.text(f"{path}/{name}") for name in names] or [lines])

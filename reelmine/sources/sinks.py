@@ -32,6 +32,16 @@ def write_lines(
     out.select("value").write.mode("errorifexists").text(path, compression=compression)
 
 
+def in_order(df: DataFrame, key: Column) -> DataFrame:
+    """``df`` in order of ``key``, from its first partition to its last.
+
+    Unlike with ``orderBy``, the key is worked out again after the shuffle, so
+    only the columns of ``df`` are shuffled. Part files written from the result,
+    read in name order, hold the rows in that order.
+    """
+    return df.repartitionByRange(key).withColumn("_key", key).sortWithinPartitions("_key").drop("_key")
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write a result table as Parquet to a new folder."""
     df.write.mode("errorifexists").parquet(path)

@@ -4,6 +4,7 @@ versions, round trips or their stated bounds."""
 import bisect
 import math
 import os
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from reelmine.plans.common import exported_lines
 from reelmine.plans import insights as ins
 from reelmine.plans import trends as tp
 from reelmine.sources import tables as tb
-from tests.helpers import rows
+from reelmine.sources.sinks import in_order
+from tests.helpers import rows, write_tables
 
 
 def _utf16(s: str) -> bytes:
@@ -61,6 +63,28 @@ def test_rule_lines_return_pair_by_pair_from_several_files(spark, small_dir):
     assert [r.line for r in lines.collect()] == [f"{i:03}" for i in range(300)]
 
 
+def test_rule_lines_are_put_in_order_as_pairs(spark, tmp_out, monkeypatch):
+    # Made-up items: two pairs have the same text "1_2_3", and UTF-16 order differs from that of UTF-8.
+    baskets = [["1_2", "3"], ["1", "2_3"], ["\uff5e", "\U0001f600", "10", "9"], ["9", "\uff5e"], ["7"]]
+    lines = [(i, f"b{i}," + ",".join(x)) for i, x in enumerate(baskets * 2 + [["9"]])]
+    d = write_tables(spark, f"{tmp_out}/in", basket_lines=spark.createDataFrame(lines, "line_id bigint, line string").withColumn("file_name", F.lit("f")))
+    monkeypatch.setattr(bp, "new_run_dir", lambda *_: f"{tmp_out}/run")
+    got = [tuple(r.line.rsplit(",", 1)[0].split("->")) for r in bp.export_rule_lines(spark, d).collect()]
+    held = {tuple(sorted(p, key=_utf16)) for x in baskets for p in combinations(x, 2)}
+    assert {tuple(sorted(p, key=_utf16)) for p in got} == held and len(got) == 2 * len(held) == 16
+    assert all(back == there[::-1] and _utf16(there[0]) < _utf16(there[1]) for there, back in zip(got[::2], got[1::2]))
+    assert [_utf16("_".join(p)) for p in got[::2]] == sorted(_utf16("_".join(p)) for p in held)
+    assert spark.read.parquet(f"{tmp_out}/run/pairs").count() == len(held)
+
+
+def test_keys_of_ordered_rows_are_not_shuffled(spark):
+    df = in_order(spark.range(0, 500, 1, 5), F.reverse(F.col("id").cast("string")))
+    assert [r.id for r in df.collect()] == sorted(range(500), key=lambda i: str(i)[::-1])
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    above, shuffled = final.split("Exchange rangepartitioning")
+    assert "_key" in above and "_key" not in shuffled
+
+
 def test_ordered_lines_are_sorted_once_and_may_be_compressed(spark, tmp_out):
     df = spark.createDataFrame([(i, f"{i:03}") for i in range(300)], "k int, line string").repartition(5)
     out = os.path.join(tmp_out, "lines")
